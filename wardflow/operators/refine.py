@@ -214,3 +214,19 @@ def refine_history(history: DataFrame) -> DataFrame:
         "patient_id", "record_date", "hospital", "department", "diagnosis", "medication",
         icd_code().alias("icd_code"), diagnosis_clean().alias("diagnosis_clean"),
     )
+
+
+def upsert_dispatches(wh, batch: DataFrame, layer: str = "silver", table: str = "dispatches") -> DataFrame:
+    """Merge a batch of dispatch records into `layer.table`, one row per dispatch_id.
+
+    A dispatch record never changes once sent, so the merge appends only the
+    ids the table does not hold yet. The anti-join reads just the table's id
+    column, and a replayed batch appends nothing. Returns the stored table.
+    """
+    spark = batch.sparkSession
+    incoming = batch.dropDuplicates(["dispatch_id"])
+    if wh.exists(spark, layer, table):
+        held = wh.read(spark, layer, table).select("dispatch_id")
+        incoming = incoming.join(held, "dispatch_id", "left_anti").select(*batch.columns)
+    incoming.write.mode("append").parquet(wh.path(layer, table))
+    return wh.read(spark, layer, table)
