@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators import matching, profiling, refine, review, summary
+from wardflow.operators import matching, profiling, refine, review, summary, tracking
 from wardflow.plans.warehouse import Warehouse, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_table
 
@@ -285,3 +285,56 @@ def output_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
            .select(F.lit(n).alias("output"), "row_count") for n, df in parts],
     )
+
+
+# ---------------------------------------------------------------- tracked runs
+
+def _matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching.diagnosis_matching(
+        _src(spark, source_dir, "imaging_studies"),
+        _src(spark, source_dir, "image_embeddings"),
+        _src(spark, source_dir, "diagnosis_candidates"),
+    )
+
+
+def _all_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracking.all_runs(
+        gold_summary(spark, source_dir), _matches(spark, source_dir),
+        _src(spark, source_dir, "soap_notes"), _src(spark, source_dir, "judge_verdicts"),
+    )
+
+
+def gold_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracking.metric_rows(tracking.gold_runs(gold_summary(spark, source_dir)))
+
+
+def match_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracking.entry_rows(tracking.match_runs(_matches(spark, source_dir)))
+
+
+def note_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracking.entry_rows(
+        tracking.note_runs(_src(spark, source_dir, "soap_notes")), time_column="created_at"
+    )
+
+
+def judge_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracking.entry_rows(
+        tracking.judge_runs(_src(spark, source_dir, "judge_verdicts")), time_column="evaluated_at"
+    )
+
+
+def experiment_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every stage's runs as a run table and a long metric view; return the run table."""
+    wh = session_warehouse(spark)
+    runs = _all_runs(spark, source_dir).checkpoint(eager=True)
+    wh.write(tracking.metric_rows(runs), "results", "run_metrics")
+    return wh.write(tracking.run_table(runs), "results", "runs")
+
+
+def experiment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracking.experiment_report(_all_runs(spark, source_dir))
+
+
+def run_metric_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracking.metric_listing(_all_runs(spark, source_dir))
