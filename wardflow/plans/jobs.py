@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators import matching, profiling, refine, review, summary, tracking
+from wardflow.functions import prompts
+from wardflow.operators import inference, matching, profiling, refine, review, summary, tracking
 from wardflow.plans.warehouse import Warehouse, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_table
 
@@ -338,3 +339,86 @@ def experiment_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_metric_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     return tracking.metric_listing(_all_runs(spark, source_dir))
+
+
+# ---------------------------------------------------------------- model stages
+
+def batch_model_predict(spark: SparkSession, source_dir: str,
+                        spec: inference.ModelSpec = inference.NOTE_SECTIONS) -> DataFrame:
+    """Every stored note through a text model; results stored before they are read."""
+    out = inference.batch_predict(_src(spark, source_dir, "soap_notes"), "soap_note", spec)
+    return session_warehouse(spark).write(out, "results", "note_predictions")
+
+
+def text_embedding(spark: SparkSession, source_dir: str,
+                   spec: inference.ModelSpec = inference.TEXT_ENCODER) -> DataFrame:
+    out = inference.text_embedding(_src(spark, source_dir, "diagnosis_candidates"), spec)
+    return session_warehouse(spark).write(out, "results", "candidate_vectors")
+
+
+def image_embedding(spark: SparkSession, source_dir: str, image_root: str | None = None,
+                    spec: inference.ModelSpec = inference.IMAGE_ENCODER) -> DataFrame:
+    """Encode each study's image file (under `image_root`, by default `<source_dir>/images`)."""
+    root = image_root or f"{source_dir.rstrip('/')}/images"
+    out = inference.image_embedding(_src(spark, source_dir, "imaging_studies"), root, spec)
+    return session_warehouse(spark).write(out, "results", "image_vectors")
+
+
+def soap_note_generation(spark: SparkSession, source_dir: str, n: int = 100,
+                         spec: inference.ModelSpec = inference.NOTE_WRITER,
+                         per_second: float | None = None) -> DataFrame:
+    """Draft notes for the selected patients not yet stored, append them, return all stored notes.
+
+    A restart skips patients whose note is already stored, so no patient is
+    sent to the model twice across runs.
+    """
+    wh = session_warehouse(spark)
+    selected = summary.top_risk_patients(gold_summary(spark, source_dir), n)
+    if wh.exists(spark, "results", "notes"):
+        done = wh.read(spark, "results", "notes").select("patient_id")
+        selected = selected.join(done, selected["patient_id"].eqNullSafe(done["patient_id"]),
+                                 "left_anti")
+    notes = inference.generate_notes(selected, spec, per_second).select(*NOTE_COLUMNS)
+    notes.write.mode("append").parquet(wh.path("results", "notes"))
+    stored = wh.read(spark, "results", "notes")
+    chosen = summary.top_risk_patients(gold_summary(spark, source_dir), n).select("patient_id")
+    return stored.join(chosen, stored["patient_id"].eqNullSafe(chosen["patient_id"]), "left_semi")
+
+
+NOTE_COLUMNS = ("patient_id", "soap_note", "model_version", "tokens_used", "status", "created_at")
+
+
+def judge_evaluation(spark: SparkSession, source_dir: str,
+                     spec: inference.ModelSpec = inference.JUDGE) -> DataFrame:
+    """Grade the judge batch and store the verdicts (mean scores: see `judge_score_stats`)."""
+    inputs = judge_inputs(spark, source_dir)
+    return session_warehouse(spark).write(inference.grade_notes(inputs, spec), "results", "verdicts")
+
+
+def correction_summary(spark: SparkSession, source_dir: str,
+                       spec: inference.ModelSpec = inference.CORRECTOR) -> DataFrame:
+    """Rewrite every queued low-scoring note; an empty queue stores an empty typed table."""
+    queue = correction_queue(spark, source_dir)
+    return session_warehouse(spark).write(inference.correct_notes(queue, spec), "results", "corrections")
+
+
+def soap_prompt_render(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
+    selected = summary.top_risk_patients(gold_summary(spark, source_dir), n)
+    return selected.select("patient_id", prompts.soap_prompt().alias("prompt"))
+
+
+def judge_prompt_render(spark: SparkSession, source_dir: str) -> DataFrame:
+    return judge_inputs(spark, source_dir).select(
+        "patient_id", "created_at", prompts.judge_prompt().alias("prompt")
+    )
+
+
+def correction_prompt_render(spark: SparkSession, source_dir: str) -> DataFrame:
+    return correction_queue(spark, source_dir).select(
+        "queue_position", "patient_id", prompts.correction_prompt().alias("prompt")
+    )
+
+
+def objective_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    profile = summary.patient_vital_profile(strict_readings(spark, source_dir))
+    return profile.select("patient_id", prompts.objective_lines().alias("objective"))
