@@ -17,6 +17,7 @@ from wardflow.functions import prompts
 from wardflow.operators import inference, matching, profiling, refine, review, summary, tracking
 from wardflow.plans.warehouse import Warehouse, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_table
+from wardflow.streaming import vitals as vitals_stream
 
 # Table names of each source in the bronze and silver layers.
 LAYER_TABLE = {
@@ -39,7 +40,7 @@ def bronze_ingest(spark: SparkSession, source_dir: str, wh: Warehouse | None = N
     Sources are read under their declared layouts; a mismatch stops the
     ingest before anything is written.
     """
-    wh = wh or session_warehouse(spark)
+    wh = wh or session_warehouse(spark, source_dir)
     sources = {n: _src(spark, source_dir, n) for n in CLINICAL_SOURCES}
     stored = {
         n: wh.write(refine.stamp(df), "bronze", LAYER_TABLE[n]) for n, df in sources.items()
@@ -56,7 +57,7 @@ def bronze_ingest(spark: SparkSession, source_dir: str, wh: Warehouse | None = N
 
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, columns and column names of every bronze table."""
-    wh = session_warehouse(spark)
+    wh = session_warehouse(spark, source_dir)
     bronze_ingest(spark, source_dir, wh)
     return profiling.table_inventory(
         {n: wh.read(spark, "bronze", LAYER_TABLE[n]) for n in CLINICAL_SOURCES}
@@ -67,7 +68,7 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_readings(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Clean, score and deduplicate the readings and store them as the silver table."""
-    wh = wh or session_warehouse(spark)
+    wh = wh or session_warehouse(spark, source_dir)
     clean = refine.stamp(refine.refine_vitals(_src(spark, source_dir, "vital_readings")))
     return wh.write(clean, "silver", "cleaned_vitals")
 
@@ -79,7 +80,7 @@ def silver_vitals_refine(spark: SparkSession, source_dir: str) -> DataFrame:
 def rejected_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings silver cleaning removes, each with its first failed rule, stored apart."""
     rejected = refine.rejected_readings(_src(spark, source_dir, "vital_readings"))
-    return session_warehouse(spark).write(rejected, "silver", "rejected_vitals")
+    return session_warehouse(spark, source_dir).write(rejected, "silver", "rejected_vitals")
 
 
 def cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_promote(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy history, dispatches and imaging to silver unchanged, stamped; rows per table."""
-    wh = session_warehouse(spark)
+    wh = session_warehouse(spark, source_dir)
     parts = []
     for name in ("history_records", "dispatches", "imaging_studies"):
         stored = wh.write(refine.stamp(_src(spark, source_dir, name)), "silver", LAYER_TABLE[name])
@@ -106,23 +107,23 @@ def silver_promote(spark: SparkSession, source_dir: str) -> DataFrame:
 def dispatch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the dispatch feed into the silver dispatch table keyed by dispatch_id."""
     return refine.upsert_dispatches(
-        session_warehouse(spark), _src(spark, source_dir, "dispatches")
+        session_warehouse(spark, source_dir), _src(spark, source_dir, "dispatches")
     )
 
 
 def refine_emergency(spark: SparkSession, source_dir: str) -> DataFrame:
     out = refine.refine_emergency(_src(spark, source_dir, "dispatches"))
-    return session_warehouse(spark).write(out, "silver", "emergency_refined")
+    return session_warehouse(spark, source_dir).write(out, "silver", "emergency_refined")
 
 
 def refine_history(spark: SparkSession, source_dir: str) -> DataFrame:
     out = refine.refine_history(_src(spark, source_dir, "history_records"))
-    return session_warehouse(spark).write(out, "silver", "history_refined")
+    return session_warehouse(spark, source_dir).write(out, "silver", "history_refined")
 
 
 def strict_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     out = refine.refine_vitals_strict(_src(spark, source_dir, "vital_readings"))
-    return session_warehouse(spark).write(out, "silver", "vitals_refined")
+    return session_warehouse(spark, source_dir).write(out, "silver", "vitals_refined")
 
 
 def refine_vitals_strict(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,14 +136,14 @@ def severity_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def patient_vital_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     out = summary.patient_vital_profile(strict_readings(spark, source_dir))
-    return session_warehouse(spark).write(out, "gold", "patient_vital_summary")
+    return session_warehouse(spark, source_dir).write(out, "gold", "patient_vital_summary")
 
 
 # ---------------------------------------------------------------- gold
 
 def gold_summary(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Silver readings and history aggregated per patient, stored as the gold table."""
-    wh = wh or session_warehouse(spark)
+    wh = wh or session_warehouse(spark, source_dir)
     silver = silver_readings(spark, source_dir, wh)
     gold = summary.patient_summary(silver, _src(spark, source_dir, "history_records"))
     return wh.write(gold, "gold", "patient_summary")
@@ -192,7 +193,7 @@ def candidate_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def diagnosis_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best candidate per patient's first study, stored with one nested document per patient."""
-    wh = session_warehouse(spark)
+    wh = session_warehouse(spark, source_dir)
     embeddings = _src(spark, source_dir, "image_embeddings")
     candidates = _src(spark, source_dir, "diagnosis_candidates")
     matches = wh.write(
@@ -247,7 +248,7 @@ def correction_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def note_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every non-empty note as a document headed by its patient, also written as JSON."""
     docs = review.note_export(_src(spark, source_dir, "soap_notes"))
-    path = session_warehouse(spark).path("results", "note_documents")
+    path = session_warehouse(spark, source_dir).path("results", "note_documents")
     review.write_note_documents(docs, path)
     return spark.read.schema(docs.schema).json(path)
 
@@ -327,7 +328,7 @@ def judge_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def experiment_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every stage's runs as a run table and a long metric view; return the run table."""
-    wh = session_warehouse(spark)
+    wh = session_warehouse(spark, source_dir)
     runs = _all_runs(spark, source_dir).checkpoint(eager=True)
     wh.write(tracking.metric_rows(runs), "results", "run_metrics")
     return wh.write(tracking.run_table(runs), "results", "runs")
@@ -347,13 +348,13 @@ def batch_model_predict(spark: SparkSession, source_dir: str,
                         spec: inference.ModelSpec = inference.NOTE_SECTIONS) -> DataFrame:
     """Every stored note through a text model; results stored before they are read."""
     out = inference.batch_predict(_src(spark, source_dir, "soap_notes"), "soap_note", spec)
-    return session_warehouse(spark).write(out, "results", "note_predictions")
+    return session_warehouse(spark, source_dir).write(out, "results", "note_predictions")
 
 
 def text_embedding(spark: SparkSession, source_dir: str,
                    spec: inference.ModelSpec = inference.TEXT_ENCODER) -> DataFrame:
     out = inference.text_embedding(_src(spark, source_dir, "diagnosis_candidates"), spec)
-    return session_warehouse(spark).write(out, "results", "candidate_vectors")
+    return session_warehouse(spark, source_dir).write(out, "results", "candidate_vectors")
 
 
 def image_embedding(spark: SparkSession, source_dir: str, image_root: str | None = None,
@@ -361,7 +362,7 @@ def image_embedding(spark: SparkSession, source_dir: str, image_root: str | None
     """Encode each study's image file (under `image_root`, by default `<source_dir>/images`)."""
     root = image_root or f"{source_dir.rstrip('/')}/images"
     out = inference.image_embedding(_src(spark, source_dir, "imaging_studies"), root, spec)
-    return session_warehouse(spark).write(out, "results", "image_vectors")
+    return session_warehouse(spark, source_dir).write(out, "results", "image_vectors")
 
 
 def soap_note_generation(spark: SparkSession, source_dir: str, n: int = 100,
@@ -372,7 +373,7 @@ def soap_note_generation(spark: SparkSession, source_dir: str, n: int = 100,
     A restart skips patients whose note is already stored, so no patient is
     sent to the model twice across runs.
     """
-    wh = session_warehouse(spark)
+    wh = session_warehouse(spark, source_dir)
     selected = summary.top_risk_patients(gold_summary(spark, source_dir), n)
     if wh.exists(spark, "results", "notes"):
         done = wh.read(spark, "results", "notes").select("patient_id")
@@ -392,14 +393,14 @@ def judge_evaluation(spark: SparkSession, source_dir: str,
                      spec: inference.ModelSpec = inference.JUDGE) -> DataFrame:
     """Grade the judge batch and store the verdicts (mean scores: see `judge_score_stats`)."""
     inputs = judge_inputs(spark, source_dir)
-    return session_warehouse(spark).write(inference.grade_notes(inputs, spec), "results", "verdicts")
+    return session_warehouse(spark, source_dir).write(inference.grade_notes(inputs, spec), "results", "verdicts")
 
 
 def correction_summary(spark: SparkSession, source_dir: str,
                        spec: inference.ModelSpec = inference.CORRECTOR) -> DataFrame:
     """Rewrite every queued low-scoring note; an empty queue stores an empty typed table."""
     queue = correction_queue(spark, source_dir)
-    return session_warehouse(spark).write(inference.correct_notes(queue, spec), "results", "corrections")
+    return session_warehouse(spark, source_dir).write(inference.correct_notes(queue, spec), "results", "corrections")
 
 
 def soap_prompt_render(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
@@ -422,3 +423,38 @@ def correction_prompt_render(spark: SparkSession, source_dir: str) -> DataFrame:
 def objective_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     profile = summary.patient_vital_profile(strict_readings(spark, source_dir))
     return profile.select("patient_id", prompts.objective_lines().alias("objective"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    wh = session_warehouse(spark, source_dir)
+    state = f"{wh.root}/_streams"
+    return {
+        "silver": wh.path("silver", "streamed_vitals"),
+        "alerts": wh.path("results", "vital_alerts"),
+        "gold": wh.path("gold", "streamed_patient_vitals"),
+        "refine_ck": f"{state}/refine",
+        "alerts_ck": f"{state}/alerts",
+        "gold_ck": f"{state}/gold",
+    }
+
+
+def vitals_stream_refine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refine newly arrived reading files into the streamed silver table; return that table."""
+    p = _stream_paths(spark, source_dir)
+    return vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
+
+
+def vitals_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refine new readings, then append alerts for those breaching a threshold."""
+    p = _stream_paths(spark, source_dir)
+    vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
+    return vitals_stream.run_alerts(spark, p["silver"], p["alerts"], p["alerts_ck"])
+
+
+def gold_vitals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refine new readings, then fold them into the per-patient vital table."""
+    p = _stream_paths(spark, source_dir)
+    vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
+    return vitals_stream.run_gold(spark, p["silver"], p["gold"], p["gold_ck"])

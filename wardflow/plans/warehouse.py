@@ -8,6 +8,7 @@ and a lost executor re-reads files instead of recomputing earlier stages.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,15 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def session_warehouse(spark: SparkSession) -> Warehouse:
-    """The warehouse under the session's shared folder (`spark.checkpoint.dir`)."""
-    return Warehouse(f"{shared_dir(spark)}/warehouse")
+def session_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse fed by `source_dir`, under the session's shared folder (`spark.checkpoint.dir`).
+
+    Each source folder gets its own warehouse, so appending jobs (upserts,
+    note generation, streams) never mix rows of different sources.
+    """
+    return Warehouse(f"{shared_dir(spark)}/warehouse/{source_key(source_dir)}")
+
+
+def source_key(source_dir: str) -> str:
+    """A short stable folder name for a source folder."""
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
