@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import prompts
-from wardflow.operators import inference, matching, profiling, refine, review, summary, tracking
+from wardflow.operators import inference, matching, profiling, refine, review, summary, synthetic, tracking
 from wardflow.plans.warehouse import Warehouse, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_table
 from wardflow.streaming import vitals as vitals_stream
@@ -458,3 +458,52 @@ def gold_vitals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _stream_paths(spark, source_dir)
     vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
     return vitals_stream.run_gold(spark, p["silver"], p["gold"], p["gold_ck"])
+
+
+# ---------------------------------------------------------------- synthetic cohorts
+
+READINGS_PER_PATIENT = 50
+
+
+def cohort_size(spark: SparkSession, source_dir: str) -> int:
+    """Patients for a synthetic cohort as large as the observed reading feed (50 readings each)."""
+    rows = _src(spark, source_dir, "vital_readings").count()
+    return max(1, rows // READINGS_PER_PATIENT)
+
+
+PROFILE_COLUMNS = ("patient_id", "age", "gender", "bmi", "condition")
+
+
+def synth_patients(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A stored synthetic profile table sized to the observed feed."""
+    n = cohort_size(spark, source_dir)
+    profiles = synthetic.synth_patients(spark, n, seed).select(*PROFILE_COLUMNS)
+    return session_warehouse(spark, source_dir).write(profiles, "bronze", "synthetic_profiles")
+
+
+def synth_vitals_chain(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    n = cohort_size(spark, source_dir)
+    return synthetic.synth_vitals_chain(synthetic.synth_patients(spark, n, seed), seed=seed)
+
+
+def synthetic_cohort(spark: SparkSession, source_dir: str, seed: int = 42,
+                     t0: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Profiles and sampled readings of a synthetic cohort; the readings replace the bronze vitals.
+
+    The chain is stored once and both the readings and the acceptance rate
+    are read from it.
+    """
+    wh = session_warehouse(spark, source_dir)
+    n = cohort_size(spark, source_dir)
+    patients = synthetic.synth_patients(spark, n, seed)
+    wh.write(patients.select(*PROFILE_COLUMNS), "bronze", "synthetic_profiles")
+    chain = wh.write(synthetic.synth_vitals_chain(patients, seed=seed), "bronze", "synthetic_chain")
+    readings = refine.stamp(synthetic.cohort_readings(chain, t0))
+    stored = wh.write(readings, "bronze", "vitals")
+    return stored.drop("processed_at")
+
+
+def synthetic_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The overall acceptance rate of the stored synthetic chain."""
+    chain = session_warehouse(spark, source_dir).read(spark, "bronze", "synthetic_chain")
+    return chain.filter(F.col("sample") == 1).agg(F.avg("acceptance_rate").alias("acceptance_rate"))
