@@ -293,3 +293,47 @@ def vital_priors(silver: DataFrame) -> DataFrame:
         ])
     )
     return wide.select(rows.alias("r")).select("r.*")
+
+
+DISPATCH_FIELDS = (
+    "patient_name", "age", "gender", "blood_type", "hospital", "chief_complaint", "triage_level",
+    "suspected_diagnosis",
+)
+INTERVALS = ("response_time_min", "scene_time_min", "transport_time_min", "total_prehospital_min")
+
+
+def first_dispatches(refined: DataFrame, dispatches: DataFrame) -> DataFrame:
+    """Each patient's first ambulance run: earliest dispatch_time (null last), then smallest id.
+
+    A grouped `min` over a struct, so a patient with many runs is reduced on
+    the map side. `refined` supplies the run's prehospital intervals.
+    """
+    runs = dispatches.select("dispatch_id", "patient_id", "dispatch_time", *DISPATCH_FIELDS).join(
+        refined.select("dispatch_id", *INTERVALS).dropDuplicates(["dispatch_id"]), "dispatch_id", "left"
+    )
+    first = runs.groupBy("patient_id").agg(
+        F.min(F.struct(
+            F.col("dispatch_time").isNull().alias("_untimed"), "dispatch_time", "dispatch_id",
+            *DISPATCH_FIELDS, *INTERVALS,
+        )).alias("d")
+    )
+    return first.select("patient_id", *[F.col(f"d.{c}").alias(c) for c in (*DISPATCH_FIELDS, *INTERVALS)])
+
+
+def clinical_profile(profile: DataFrame, dispatches: DataFrame, refined_dispatches: DataFrame,
+                     refined_history: DataFrame) -> DataFrame:
+    """Per profiled patient: first run, prehospital times, comorbidities and extended statistics."""
+    first = first_dispatches(refined_dispatches, dispatches).withColumnRenamed("patient_id", "_d")
+    hist = first_seen_values(
+        refined_history, "patient_id", {"comorbidities": "diagnosis_clean"}, count_as="history_count"
+    ).withColumnRenamed("patient_id", "_h")
+    joined = (
+        profile.join(first, profile["patient_id"].eqNullSafe(first["_d"]), "left")
+        .join(hist, profile["patient_id"].eqNullSafe(hist["_h"]), "left")
+    )
+    return joined.select(
+        "patient_id", *DISPATCH_FIELDS, F.lit("Emergency").alias("admission_type"), *INTERVALS,
+        F.coalesce(F.col("history_count"), F.lit(0)).cast("bigint").alias("history_count"),
+        F.coalesce(F.col("comorbidities"), F.array().cast("array<string>")).alias("comorbidities"),
+        *PROFILE_COLUMNS[1:],
+    )

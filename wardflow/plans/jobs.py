@@ -507,3 +507,14 @@ def synthetic_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The overall acceptance rate of the stored synthetic chain."""
     chain = session_warehouse(spark, source_dir).read(spark, "bronze", "synthetic_chain")
     return chain.filter(F.col("sample") == 1).agg(F.avg("acceptance_rate").alias("acceptance_rate"))
+
+
+def clinical_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One stored clinical profile per strictly profiled patient."""
+    dispatches = _src(spark, source_dir, "dispatches")
+    history = _src(spark, source_dir, "history_records")
+    out = summary.clinical_profile(
+        summary.patient_vital_profile(strict_readings(spark, source_dir)),
+        dispatches, refine.refine_emergency(dispatches), refine.refine_history(history),
+    )
+    return session_warehouse(spark, source_dir).write(out, "gold", "clinical_profile")
