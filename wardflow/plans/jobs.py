@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import prompts
 from wardflow.operators import inference, matching, profiling, refine, review, summary, synthetic, tracking
+from wardflow.operators import priors as prior_ops
 from wardflow.plans.warehouse import Warehouse, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_table
 from wardflow.streaming import vitals as vitals_stream
@@ -204,7 +205,7 @@ def diagnosis_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     ranking = matching.candidate_ranking(embeddings, candidates)
     docs = matching.match_documents(matches, ranking)
-    docs.write.mode("overwrite").json(wh.path("results", "match_documents"))
+    docs.write.mode("overwrite").json(f"{wh.root}/_documents/match_documents")
     return matches
 
 
@@ -248,7 +249,7 @@ def correction_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def note_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every non-empty note as a document headed by its patient, also written as JSON."""
     docs = review.note_export(_src(spark, source_dir, "soap_notes"))
-    path = session_warehouse(spark, source_dir).path("results", "note_documents")
+    path = f"{session_warehouse(spark, source_dir).root}/_documents/note_documents"
     review.write_note_documents(docs, path)
     return spark.read.schema(docs.schema).json(path)
 
@@ -367,23 +368,25 @@ def image_embedding(spark: SparkSession, source_dir: str, image_root: str | None
 
 def soap_note_generation(spark: SparkSession, source_dir: str, n: int = 100,
                          spec: inference.ModelSpec = inference.NOTE_WRITER,
-                         per_second: float | None = None) -> DataFrame:
-    """Draft notes for the selected patients not yet stored, append them, return all stored notes.
+                         per_second: float | None = None, gold: DataFrame | None = None,
+                         fresh: bool = False) -> DataFrame:
+    """Draft notes for the selected patients not yet stored, append them, return their notes.
 
     A restart skips patients whose note is already stored, so no patient is
-    sent to the model twice across runs.
+    sent to the model twice across runs. `fresh` replaces the notes table instead.
     """
     wh = session_warehouse(spark, source_dir)
-    selected = summary.top_risk_patients(gold_summary(spark, source_dir), n)
-    if wh.exists(spark, "results", "notes"):
+    gold = gold if gold is not None else gold_summary(spark, source_dir)
+    chosen = summary.top_risk_patients(gold, n)
+    todo = chosen
+    if not fresh and wh.exists(spark, "results", "notes"):
         done = wh.read(spark, "results", "notes").select("patient_id")
-        selected = selected.join(done, selected["patient_id"].eqNullSafe(done["patient_id"]),
-                                 "left_anti")
-    notes = inference.generate_notes(selected, spec, per_second).select(*NOTE_COLUMNS)
-    notes.write.mode("append").parquet(wh.path("results", "notes"))
+        todo = chosen.join(done, chosen["patient_id"].eqNullSafe(done["patient_id"]), "left_anti")
+    notes = inference.generate_notes(todo, spec, per_second).select(*NOTE_COLUMNS)
+    notes.write.mode("overwrite" if fresh else "append").parquet(wh.path("results", "notes"))
     stored = wh.read(spark, "results", "notes")
-    chosen = summary.top_risk_patients(gold_summary(spark, source_dir), n).select("patient_id")
-    return stored.join(chosen, stored["patient_id"].eqNullSafe(chosen["patient_id"]), "left_semi")
+    ids = chosen.select("patient_id")
+    return stored.join(ids, stored["patient_id"].eqNullSafe(ids["patient_id"]), "left_semi")
 
 
 NOTE_COLUMNS = ("patient_id", "soap_note", "model_version", "tokens_used", "status", "created_at")
@@ -518,3 +521,14 @@ def clinical_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         dispatches, refine.refine_emergency(dispatches), refine.refine_history(history),
     )
     return session_warehouse(spark, source_dir).write(out, "gold", "clinical_profile")
+
+
+def population_priors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priors from check-ups and claims read under their declared layouts; stored as one document."""
+    priors = prior_ops.population_priors(
+        _src(spark, source_dir, "checkups"), _src(spark, source_dir, "claims")
+    )
+    wh = session_warehouse(spark, source_dir)
+    stored = wh.write(priors, "results", "population_priors")
+    wh.write(prior_ops.priors_document(stored), "results", "population_priors_document")
+    return stored
