@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardflow.functions import prompts
 from wardflow.operators import inference, matching, profiling, refine, review, summary, synthetic, tracking
 from wardflow.operators import priors as prior_ops
+from wardflow.plans import registry
 from wardflow.plans.warehouse import Warehouse, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_table
 from wardflow.streaming import vitals as vitals_stream
@@ -532,3 +533,27 @@ def population_priors(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = wh.write(priors, "results", "population_priors")
     wh.write(prior_ops.priors_document(stored), "results", "population_priors_document")
     return stored
+
+
+# ---------------------------------------------------------------- model registry
+
+def model_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the note, matching and judge models with their output counts; move 'staging'."""
+    def counted(category: str, metric: str, df: DataFrame, model: str, size: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("metric_value")).select(
+            F.lit(category).alias("model_category"), F.lit(metric).alias("metric_name"),
+            "metric_value",
+            F.create_map(F.lit("model"), F.lit(model), F.lit("size"), F.lit(size),
+                         F.lit("source"), F.lit(source_dir)).alias("settings"),
+        )
+
+    outputs = reduce(DataFrame.unionByName, [
+        counted("llm_soap", "total_notes_generated", _src(spark, source_dir, "soap_notes"),
+                inference.NOTE_WRITER.name, "1500 tokens"),
+        counted("multimodal_clip", "total_matches", _matches(spark, source_dir),
+                "cosine_candidate_match", "128 dims"),
+        counted("llm_judge", "total_evaluations", _src(spark, source_dir, "judge_verdicts"),
+                inference.JUDGE.name, "1500 tokens"),
+    ])
+    out = registry.register_models(spark, session_warehouse(spark, source_dir), outputs)
+    return out.select("model_category", "metric_name", "metric_value", "version", "alias")

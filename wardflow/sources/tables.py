@@ -123,3 +123,23 @@ def read_declared_csv(
     }
     opts.update(options)
     return spark.read.schema(full).options(**opts).csv(path)
+
+
+def layout_scan_summary(name: str, df: DataFrame, corrupt_column: str = "_corrupt_record") -> DataFrame:
+    """Lines read under a declared layout: total, fitting and kept-as-corrupt counts.
+
+    Every declared column is referenced, so the reader parses whole lines (a
+    pruned read would skip the fields that fail to parse).
+    """
+    from pyspark.sql import functions as F
+
+    fields = F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns if c != corrupt_column])
+    parsed_fields = F.size(F.array_compact(fields))
+    corrupt = F.col(corrupt_column).isNotNull() & (parsed_fields >= 0)
+    return df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("line_count"),
+        F.count_if(F.col(corrupt_column).isNull() & (parsed_fields >= 0)).cast("bigint")
+        .alias("parsed_count"),
+        F.count_if(corrupt).cast("bigint").alias("corrupt_count"),
+    ).select(F.lit(name).alias("layout"), "line_count", "parsed_count", "corrupt_count",
+             F.lit(len(df.columns) - 1).cast("int").alias("column_count"))
