@@ -143,3 +143,17 @@ def layout_scan_summary(name: str, df: DataFrame, corrupt_column: str = "_corrup
         F.count_if(corrupt).cast("bigint").alias("corrupt_count"),
     ).select(F.lit(name).alias("layout"), "line_count", "parsed_count", "corrupt_count",
              F.lit(len(df.columns) - 1).cast("int").alias("column_count"))
+
+
+def csv_ingest(spark: SparkSession, csv_path: str, name: str, target: str) -> DataFrame:
+    """Load a source CSV export (header, UTF-8 with or without BOM, quoted commas) under its
+    declared layout, stamp it, and replace the Parquet table at `target`; returns the stored table.
+
+    Lines that do not fit the layout keep their raw text in `_corrupt_record`.
+    """
+    from pyspark.sql import functions as F
+
+    df = read_declared_csv(spark, csv_path, SCHEMAS[name])
+    stamped = df.withColumn("processed_at", F.current_timestamp())
+    stamped.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
