@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import prompts
-from wardflow.operators import inference, matching, profiling, refine, review, summary, synthetic, tracking
+from wardflow.operators import imaging, inference, matching, profiling, refine, review, summary, synthetic, tracking
 from wardflow.operators import priors as prior_ops
 from wardflow.plans import registry
-from wardflow.plans.warehouse import Warehouse, session_warehouse
+from wardflow.plans.warehouse import Warehouse, path_exists, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_table
 from wardflow.streaming import vitals as vitals_stream
 
@@ -557,3 +557,14 @@ def model_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
     out = registry.register_models(spark, session_warehouse(spark, source_dir), outputs)
     return out.select("model_category", "metric_name", "metric_value", "version", "alias")
+
+
+def image_preprocess(spark: SparkSession, source_dir: str, image_root: str | None = None) -> DataFrame:
+    """Tensors of the study images found under `image_root` (default `<source_dir>/images`)."""
+    root = image_root or f"{source_dir.rstrip('/')}/images"
+    studies = _src(spark, source_dir, "imaging_studies")
+    if not path_exists(spark, root):
+        return spark.createDataFrame(
+            [], "sop_instance_uid string, image_file string, height int, width int, tensor array<float>"
+        )
+    return imaging.preprocess_studies(spark, studies, root)

@@ -48,7 +48,7 @@ class Warehouse:
         return spark.read.parquet(self.path(layer, table))
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return _path_exists(spark, self.path(layer, table))
+        return path_exists(spark, self.path(layer, table))
 
     def tables(self, spark: SparkSession, layer: str) -> list[str]:
         """Names of the tables stored in a layer, sorted."""
@@ -68,7 +68,7 @@ def _input_files(df: DataFrame) -> list[str]:
         return []
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
