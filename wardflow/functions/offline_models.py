@@ -128,3 +128,28 @@ def template_corrector():
         return "Corrected note summary. Changes made:\n" + items
 
     return lambda: correct
+
+
+def image_statistics_reader():
+    """Describes a (3, H, W) image tensor by its intensity and contrast; no diagnosis is made.
+
+    Returns findings text, a bounding box of the brightest region's rows and
+    columns (as fractions of the image scaled to 0-1000) and a confidence of 0.
+    """
+    import numpy as np
+
+    def read(tensor, context: str, **_) -> dict:
+        img = np.asarray(tensor, dtype=np.float32)
+        grey = img.mean(axis=0)
+        bright = grey > np.quantile(grey, 0.95)
+        rows, cols = np.where(bright)
+        h, w = grey.shape
+        box = [int(1000 * cols.min() / w), int(1000 * rows.min() / h),
+               int(1000 * (cols.max() + 1) / w), int(1000 * (rows.max() + 1) / h)] if rows.size else [0, 0, 1000, 1000]
+        return {
+            "findings": f"mean intensity {float(grey.mean()):.3f}, contrast {float(grey.std()):.3f}",
+            "box": box,
+            "confidence": 0.0,
+        }
+
+    return lambda: read

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions import prompts
+from wardflow.functions import offline_models, prompts
 from wardflow.operators import imaging, inference, matching, profiling, refine, review, summary, synthetic, tracking
 from wardflow.operators import priors as prior_ops
 from wardflow.plans import registry
@@ -568,3 +568,25 @@ def image_preprocess(spark: SparkSession, source_dir: str, image_root: str | Non
             [], "sop_instance_uid string, image_file string, height int, width int, tensor array<float>"
         )
     return imaging.preprocess_studies(spark, studies, root)
+
+
+IMAGE_READER = inference.ModelSpec("image_statistics", offline_models.image_statistics_reader())
+
+
+def image_findings(spark: SparkSession, source_dir: str, image_root: str | None = None,
+                   spec: inference.ModelSpec = IMAGE_READER) -> DataFrame:
+    """Findings, box and confidence per decodable study image, with the patient's clinical context."""
+    wh = session_warehouse(spark, source_dir)
+    tensors = image_preprocess(spark, source_dir, image_root)
+    studies = _src(spark, source_dir, "imaging_studies")
+    meta = studies.groupBy("sop_instance_uid").agg(
+        F.min("patient_id").alias("patient_id"), F.min("modality").alias("modality")
+    )
+    context = clinical_context(spark, source_dir).select(
+        F.col("patient_id").alias("_pid"), "clinical_context"
+    )
+    rows = tensors.join(meta, "sop_instance_uid").join(
+        context, F.col("patient_id").eqNullSafe(F.col("_pid")), "left"
+    ).select("sop_instance_uid", "image_file", "modality",
+             F.coalesce("clinical_context", F.lit("N/A")).alias("clinical_context"), "tensor")
+    return wh.write(imaging.analyse_images(rows, spec), "results", "image_findings")
