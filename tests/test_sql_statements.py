@@ -14,6 +14,11 @@ CASES = {
     "risk_distribution": (jobs.risk_distribution, ["vital_readings"]),
     "refine_emergency": (jobs.refine_emergency, ["dispatches"]),
     "refine_history": (jobs.refine_history, ["history_records"]),
+    "strict_readings": (jobs.refine_vitals_strict, ["vital_readings"]),
+    "patient_vital_profile": (jobs.patient_vital_profile, ["vital_readings"]),
+    "severity_distribution": (jobs.severity_distribution, ["vital_readings"]),
+    "vital_trend": (jobs.vital_trend, ["vital_readings"]),
+    "first_study_lookup": (jobs.first_study_lookup, ["vital_readings", "history_records", "imaging_studies"]),
 }
 
 
