@@ -18,6 +18,9 @@ CASES = {
     "patient_vital_profile": (jobs.patient_vital_profile, ["vital_readings"]),
     "severity_distribution": (jobs.severity_distribution, ["vital_readings"]),
     "vital_trend": (jobs.vital_trend, ["vital_readings"]),
+    "inference_selection": (jobs.inference_selection, ["vital_readings", "history_records"]),
+    "admission_vs_stable": (jobs.admission_vs_stable, ["vital_readings"]),
+    "rejected_readings": (jobs.rejected_readings, ["vital_readings"]),
     "first_study_lookup": (jobs.first_study_lookup, ["vital_readings", "history_records", "imaging_studies"]),
 }
 
