@@ -216,7 +216,7 @@ def refine_history(history: DataFrame) -> DataFrame:
     )
 
 
-def upsert_dispatches(wh, batch: DataFrame, layer: str = "silver", table: str = "dispatches") -> DataFrame:
+def upsert_dispatches(wh, batch: DataFrame, layer: str = "silver", table: str = "dispatch_records") -> DataFrame:
     """Merge a batch of dispatch records into `layer.table`, one row per dispatch_id.
 
     A dispatch record never changes once sent, so the merge appends only the

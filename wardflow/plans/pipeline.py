@@ -79,7 +79,7 @@ def create_layers(spark: SparkSession, wh: Warehouse) -> DataFrame:
         existed = wh.exists(spark, layer, table)
         if not existed:
             schema = _schema_of(spark, source, table)
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(wh.path(layer, table))
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(wh.path(layer, table))
         if not spark.catalog.tableExists(f"{layer}.{table}"):
             spark.catalog.createTable(
                 f"{layer}.{table}", path=wh.path(layer, table), source="parquet", description=comment

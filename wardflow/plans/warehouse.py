@@ -48,7 +48,11 @@ class Warehouse:
         return spark.read.parquet(self.path(layer, table))
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return path_exists(spark, self.path(layer, table))
+        """True when the table folder holds a committed dataset (a success marker or data files).
+
+        A folder left empty by an interrupted overwrite counts as absent.
+        """
+        return has_data(spark, self.path(layer, table))
 
     def tables(self, spark: SparkSession, layer: str) -> list[str]:
         """Names of the tables stored in a layer, sorted."""
@@ -75,6 +79,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return False
+    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    return any(n == "_SUCCESS" or n.endswith(".parquet") or "=" in n for n in names)
+
+
 def session_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse fed by `source_dir`, under the session's shared folder (`spark.checkpoint.dir`).
 
