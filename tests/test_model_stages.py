@@ -63,6 +63,7 @@ def test_judge_wraps_non_object_replies(spark, data_root):
     def bad_judge():
         return lambda prompt, **_: "[1, 2]"
 
+    # Made-up judge input row for the test.
     inputs = spark.createDataFrame(
         [("M00001", "a note", None, 80.0, 120.0, 97.0, 36.6, 0.1)],
         "patient_id string, soap_note string, created_at timestamp, avg_heart_rate double, "
@@ -84,6 +85,7 @@ def test_note_generation_records_filtered_and_failed(spark):
             return "S O A P", 4
         return write
 
+    # Made-up selected patients for the test.
     selected = spark.createDataFrame(
         [(f"M0000{i}", 80.0, 120.0, 80.0, 97.0, 36.6, 16.0, 0.2, "", "") for i in (1, 2, 3)],
         "patient_id string, avg_heart_rate double, avg_systolic_bp double, avg_diastolic_bp double, "

@@ -21,6 +21,7 @@ CASES = {
     "inference_selection": (jobs.inference_selection, ["vital_readings", "history_records"]),
     "admission_vs_stable": (jobs.admission_vs_stable, ["vital_readings"]),
     "rejected_readings": (jobs.rejected_readings, ["vital_readings"]),
+    "alert_reason_counts": (jobs.alert_reason_counts, ["vital_readings"]),
     "first_study_lookup": (jobs.first_study_lookup, ["vital_readings", "history_records", "imaging_studies"]),
 }
 

@@ -337,3 +337,19 @@ def clinical_profile(profile: DataFrame, dispatches: DataFrame, refined_dispatch
         F.coalesce(F.col("comorbidities"), F.array().cast("array<string>")).alias("comorbidities"),
         *PROFILE_COLUMNS[1:],
     )
+
+
+def alert_reason_counts(silver: DataFrame) -> DataFrame:
+    """Per patient and breached threshold: how many clean readings alerted, and the first and last time.
+
+    The reasons of each reading are exploded and counted with a grouped
+    aggregate, so a patient with a long alerting feed is combined map-side.
+    """
+    from wardflow.functions.rules import alert_reasons
+
+    exploded = silver.select("patient_id", "timestamp", F.explode(alert_reasons()).alias("reason"))
+    return exploded.groupBy("patient_id", "reason").agg(
+        F.count(F.lit(1)).alias("alert_count"),
+        F.min("timestamp").alias("first_alert_at"),
+        F.max("timestamp").alias("last_alert_at"),
+    )

@@ -590,3 +590,7 @@ def image_findings(spark: SparkSession, source_dir: str, image_root: str | None
     ).select("sop_instance_uid", "image_file", "modality",
              F.coalesce("clinical_context", F.lit("N/A")).alias("clinical_context"), "tensor")
     return wh.write(imaging.analyse_images(rows, spec), "results", "image_findings")
+
+
+def alert_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summary.alert_reason_counts(silver_readings(spark, source_dir))
