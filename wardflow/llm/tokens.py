@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 
 import numpy as np
 import regex
@@ -17,15 +18,49 @@ import regex
 # The vocabulary's word pattern (contractions, letters, digits, other marks, white space).
 _WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_WORDS_KEPT = 600_000
-_CHUNKS_KEPT = 1_000_000
+_WORDS_KEPT = 500_000
+_CHUNKS_KEPT = 800_000
+
+
+def _byte_names() -> dict[int, str]:
+    """The character that names each byte in the vocabulary: itself if it is visible, else the next one from U+0100."""
+    shown = {b for lo, hi in ((33, 126), (161, 172), (174, 255)) for b in range(lo, hi + 1)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class _Words(dict):
+    """Ids, as bytes, of words of the vocabulary's pattern."""
+
+    def __init__(self, model, dtype: np.dtype):
+        self._tokenize, self._code, self._names = model.tokenize, "H" if dtype.itemsize == 2 else "I", _byte_names()
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._tokenize(word.encode().decode("latin-1").translate(self._names))
+        ids = array(self._code, [t.id for t in found]).tobytes()
+        if len(self) < _WORDS_KEPT:
+            self[word] = ids
+        return ids
+
+
+class _Chunks(dict):
+    """Ids, as bytes, of what stands between two spaces, the space before it included; None if they aren't certain."""
+
+    def __init__(self, words: _Words, unsafe):
+        self._words, self._unsafe = words, unsafe
+
+    def __missing__(self, chunk: str) -> bytes | None:
+        ids = None if self._unsafe(chunk) else b"".join(map(self._words.__getitem__, _WORD.findall(" " + chunk)))
+        if len(self) < _CHUNKS_KEPT:
+            self[chunk] = ids
+        return ids
 
 
 class Encoder:
     """Encodes texts to little-endian id arrays: 16 bits wide if the vocabulary fits, else 32.
 
-    Null texts encode like empty ones (no ids). Memory is bounded: remembered words are dropped
-    when they exceed a fixed count.
+    Null texts encode like empty ones (no ids). Memory is bounded: only the first words met are remembered, among
+    which are all frequent ones.
     """
 
     def __init__(self, vocabulary: str):
@@ -37,46 +72,20 @@ class Encoder:
         # hold a special token, and those with characters that only some regex engines take for white space.
         specials = [re.escape(t.content) for t in self._model.get_added_tokens_decoder().values()]
         self._unsafe = re.compile("|".join([r"^$", r"\s$", "[\x1c-\x1f]", *specials])).search
-        self._words: dict[str, bytes] = {}
-        self._chunks: dict[str, bytes | None] = {}  # ids of the chunk with a space before it
+        self._words = _Words(self._model.model, self.dtype)
+        self._chunks = _Chunks(self._words, self._unsafe)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        return [np.frombuffer(b, dtype=self.dtype) for b in self._encode_bytes(texts)]
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self._model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
-
-    def _encode_bytes(self, texts: list[str | None]) -> list[bytes]:
-        if len(self._chunks) > _CHUNKS_KEPT:
-            self._chunks = {}
-        if len(self._words) > _WORDS_KEPT:
-            self._words = {}
-        out: list[bytes] = [b""] * len(texts)
-        words, chunks = self._words, self._chunks
-        heads: dict[int, list[str]] = {}
-        tails: dict[int, list[str]] = {}
-        for i, text in enumerate(texts):
-            if text:
-                first, *tails[i] = text.split(" ")
-                if first and self._unsafe(first):
-                    tails[i] = [""]
-                heads[i] = _WORD.findall(first)
-        unseen = set().union(*tails.values()).difference(chunks)
-        parts = {c: _WORD.findall(" " + c) for c in unseen}
-        fresh = list(set().union(*heads.values(), *parts.values()).difference(words))
-        words.update(zip(fresh, self._plain(fresh)))
-        for chunk, ws in parts.items():
-            if self._unsafe(chunk):
-                chunks[chunk] = None
-            else:
-                chunks[chunk] = words[ws[0]] if len(ws) == 1 else b"".join([words[w] for w in ws])
-        for i, head in heads.items():
+        return [np.frombuffer(self._encode(t) if t else b"", dtype=self.dtype) for t in texts]
+
+    def _encode(self, text: str) -> bytes:
+        first, *rest = text.split(" ")
+        if not (first and self._unsafe(first)):
             try:
-                out[i] = b"".join([*map(words.__getitem__, head), *map(chunks.__getitem__, tails[i])])
-            except TypeError:  # an unsafe chunk: the text is encoded in one call
-                out[i] = self._plain([texts[i]])[0]
-        return out
+                return b"".join([*map(self._words.__getitem__, _WORD.findall(first)), *map(self._chunks.__getitem__, rest)])
+            except TypeError:  # an uncertain chunk
+                pass
+        return np.array(self._model.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
 
 _ENCODERS: dict[int, Encoder] = {}
