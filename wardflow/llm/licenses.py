@@ -62,11 +62,15 @@ def _keys(rows: DataFrame, text: str, stride: int) -> DataFrame:
     hashes = lambda w, at: F.transform(
         F.sequence(at + 1, F.least(at + WINDOW, F.size(w)) - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice(w, i, SHINGLE)))
 
-    def band(hashes: Column, b: int) -> Column:
-        mask = F.lit((b * 0x9E3779B97F4A7C15 & (1 << 64) - 1) - (1 << 63))  # orders the shingles anew in each band
-        return F.xxhash64(F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(mask))), F.lit(b))
+    def bands(hashes: Column) -> Column:
+        """Keys of the least and the greatest shingle under each of half as many orders; a mask makes an order."""
+        ends = []
+        for b in range(BANDS // 2):
+            mask = F.lit(((b * 0x9E3779B97F4A7C15) & ((1 << 64) - 1)) - (1 << 63))
+            order = F.transform(hashes, lambda x: x.bitwiseXOR(mask)) if b else hashes
+            ends += [F.xxhash64(F.array_min(order), F.lit(2 * b)), F.xxhash64(F.array_max(order), F.lit(2 * b + 1))]
+        return F.array(*ends)
 
-    bands = lambda h: F.array(*[band(h, b) for b in range(BANDS)])
     windows = tokens.select(*others, "w", F.explode(starts).alias("at"))
     return windows.select(*others, F.explode(let(hashes(F.col("w"), F.col("at")), bands)).alias("key"))
 
