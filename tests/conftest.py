@@ -11,11 +11,7 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="wardflow-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        shared = str(tmp_path_factory.mktemp("shared"))
-        session.sparkContext.setCheckpointDir(shared)
-        session.conf.set("spark.checkpoint.dir", shared)
     yield session
     session.stop()

@@ -26,7 +26,7 @@ def test_batch_predict_matches_direct_calls(spark, data_root):
         try:
             want.append((r.patient_id, r.soap_note, model(r.soap_note), "ok", None))
         except ValueError as exc:
-            want.append((r.patient_id, r.soap_note, None, "error", f"ValueError: {exc}"))
+            want.append((r.patient_id, r.soap_note, None, "error", str(exc)))
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 

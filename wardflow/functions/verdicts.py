@@ -13,13 +13,21 @@ from pyspark.sql import functions as F
 
 NUMERIC_TYPE_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
+# A cast alone would also take type suffixes and hexadecimal numbers.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 CRITERIA = ("clinical_accuracy", "completeness", "actionability", "safety", "relevance")
 
 
 def parse(col: Column | str) -> Column:
-    """The document as a VARIANT, or null when it is not valid JSON."""
+    """The document as a VARIANT, or null when the whole text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the only element of a list: anything that
+    follows the value then makes the list invalid or gives it a second element.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    return F.when(field(listed, "$[1]").isNull(), field(listed, "$[0]"))
 
 
 def is_object(doc: Column) -> Column:
@@ -49,14 +57,14 @@ def lenient_number(value: Column) -> Column:
     as_text = F.trim(F.try_variant_get(value, "$", "string"))
     return (
         F.when(is_number(value), F.try_variant_get(value, "$", "double"))
-        .when(type_of(value) == "STRING", as_text.try_cast("double"))
+        .when(type_of(value) == "STRING", text_number(as_text))
     )
 
 
 def text_number(col: Column | str) -> Column:
     """A text column read as a number, spaces around allowed; other text is null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trim(c).try_cast("double")
+    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
 
 
 def has_key(doc: Column, key: str) -> Column:
@@ -76,8 +84,9 @@ def parsed_verdict(doc_col: Column | str) -> Column:
     obj = is_object(doc)
     pf = field(doc, "$.pass_fail")
     corr = field(doc, "$.corrections_needed")
+    listed = F.try_variant_get(corr, "$", "array<string>")
     corrections = F.when(
-        type_of(corr) == "ARRAY<STRING>", F.try_variant_get(corr, "$", "array<string>")
+        (type_of(corr) == "ARRAY<STRING>") & F.forall(listed, lambda c: c.isNotNull()), listed
     )
     empty = F.array().cast("array<string>")
     return F.struct(

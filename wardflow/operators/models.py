@@ -18,9 +18,10 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-_LOADED: dict[str, object] = {}
+_LOADED: dict[tuple[str, bytes], object] = {}
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,12 @@ class ModelSpec:
     settings: dict = field(default_factory=dict)
 
     def load(self) -> Callable:
-        model = _LOADED.get(self.name)
+        """This worker's model; another factory or other settings under the same name load anew."""
+        key = (self.name, cloudpickle.dumps((self.factory, self.settings)))
+        model = _LOADED.get(key)
         if model is None:
             model = self.factory()
-            _LOADED[self.name] = model
+            _LOADED[key] = model
         return model
 
 
@@ -61,8 +64,7 @@ class RateLimit:
 
 
 def _message(exc: BaseException) -> str:
-    text = str(exc)
-    return f"{type(exc).__name__}: {text}" if text else type(exc).__name__
+    return str(exc) or type(exc).__name__
 
 
 def map_model(

@@ -171,12 +171,10 @@ def refine_vitals_strict(
 
 def prehospital_minutes(earlier: str, later: str) -> Column:
     """Whole minutes from `earlier` to `later`, truncated toward zero; null if either is null."""
-    seconds = F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(
-        F.col(earlier).cast("timestamp")
-    )
-    # Exact integer division of microseconds, truncating toward zero.
-    per_minute = 60_000_000
-    return (F.signum(seconds) * F.floor(F.abs(seconds) / per_minute)).cast("bigint")
+    # Subtracted without a time zone, so a clock change between the two adds nothing.
+    gap = F.col(later).cast("timestamp_ntz") - F.col(earlier).cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return (part("DAY") * 1440 + part("HOUR") * 60 + part("MINUTE")).cast("bigint")
 
 
 def refine_emergency(dispatches: DataFrame) -> DataFrame:

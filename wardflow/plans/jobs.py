@@ -68,11 +68,15 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silver
 
+def clean_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean, scored and deduplicated readings, for reports that store nothing."""
+    return refine.stamp(refine.refine_vitals(_src(spark, source_dir, "vital_readings")))
+
+
 def silver_readings(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
-    """Clean, score and deduplicate the readings and store them as the silver table."""
+    """`clean_readings` stored as the silver table."""
     wh = wh or session_warehouse(spark, source_dir)
-    clean = refine.stamp(refine.refine_vitals(_src(spark, source_dir, "vital_readings")))
-    return wh.write(clean, "silver", "cleaned_vitals")
+    return wh.write(clean_readings(spark, source_dir), "silver", "cleaned_vitals")
 
 
 def silver_vitals_refine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +94,7 @@ def cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summary.risk_distribution(silver_readings(spark, source_dir))
+    return summary.risk_distribution(clean_readings(spark, source_dir))
 
 
 def silver_promote(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,9 +127,14 @@ def refine_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return session_warehouse(spark, source_dir).write(out, "silver", "history_refined")
 
 
+def strict_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings within the strict ranges, with severity and alert flag, for reports that store nothing."""
+    return refine.refine_vitals_strict(_src(spark, source_dir, "vital_readings"))
+
+
 def strict_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = refine.refine_vitals_strict(_src(spark, source_dir, "vital_readings"))
-    return session_warehouse(spark, source_dir).write(out, "silver", "vitals_refined")
+    """`strict_rows` stored in silver."""
+    return session_warehouse(spark, source_dir).write(strict_rows(spark, source_dir), "silver", "vitals_refined")
 
 
 def refine_vitals_strict(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,16 +142,21 @@ def refine_vitals_strict(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def severity_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summary.severity_distribution(spark, strict_readings(spark, source_dir))
+    return summary.severity_distribution(spark, strict_rows(spark, source_dir))
 
 
 def patient_vital_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = summary.patient_vital_profile(strict_readings(spark, source_dir))
+    out = summary.patient_vital_profile(strict_rows(spark, source_dir))
     return session_warehouse(spark, source_dir).write(out, "gold", "patient_vital_summary")
 
 
 # ---------------------------------------------------------------- gold
 
+def gold_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The readings and history aggregated per patient, for reports that store nothing."""
+    return summary.patient_summary(clean_readings(spark, source_dir), _src(spark, source_dir, "history_records"))
+
+
 def gold_summary(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Silver readings and history aggregated per patient, stored as the gold table."""
     wh = wh or session_warehouse(spark, source_dir)
@@ -156,7 +170,7 @@ def gold_patient_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inference_selection(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
-    return summary.top_risk_patients(gold_summary(spark, source_dir), n)
+    return summary.top_risk_patients(gold_rows(spark, source_dir), n)
 
 
 def history_lists_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,26 +178,26 @@ def history_lists_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vital_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summary.vital_trend(silver_readings(spark, source_dir))
+    return summary.vital_trend(clean_readings(spark, source_dir))
 
 
 def admission_vs_stable(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summary.admission_vs_stable(silver_readings(spark, source_dir))
+    return summary.admission_vs_stable(clean_readings(spark, source_dir))
 
 
 def vital_priors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summary.vital_priors(silver_readings(spark, source_dir))
+    return summary.vital_priors(clean_readings(spark, source_dir))
 
 
 # ---------------------------------------------------------------- imaging
 
 def first_study_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    gold = gold_summary(spark, source_dir)
+    gold = gold_rows(spark, source_dir)
     return matching.first_study_lookup(gold, _src(spark, source_dir, "imaging_studies"))
 
 
 def clinical_context(spark: SparkSession, source_dir: str) -> DataFrame:
-    gold = gold_summary(spark, source_dir)
+    gold = gold_rows(spark, source_dir)
     return matching.clinical_context(gold, _src(spark, source_dir, "imaging_studies"))
 
 
@@ -235,7 +249,7 @@ def correction_queue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def judge_inputs(spark: SparkSession, source_dir: str, limit: int = 50) -> DataFrame:
-    gold = gold_summary(spark, source_dir)
+    gold = gold_rows(spark, source_dir)
     return review.judge_inputs(_src(spark, source_dir, "soap_notes"), gold, limit)
 
 
@@ -303,13 +317,13 @@ def _matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _all_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return tracking.all_runs(
-        gold_summary(spark, source_dir), _matches(spark, source_dir),
+        gold_rows(spark, source_dir), _matches(spark, source_dir),
         _src(spark, source_dir, "soap_notes"), _src(spark, source_dir, "judge_verdicts"),
     )
 
 
 def gold_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tracking.metric_rows(tracking.gold_runs(gold_summary(spark, source_dir)))
+    return tracking.metric_rows(tracking.gold_runs(gold_rows(spark, source_dir)))
 
 
 def match_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -377,7 +391,7 @@ def soap_note_generation(spark: SparkSession, source_dir: str, n: int = 100,
     sent to the model twice across runs. `fresh` replaces the notes table instead.
     """
     wh = session_warehouse(spark, source_dir)
-    gold = gold if gold is not None else gold_summary(spark, source_dir)
+    gold = gold if gold is not None else gold_rows(spark, source_dir)
     chosen = summary.top_risk_patients(gold, n)
     todo = chosen
     if not fresh and wh.exists(spark, "results", "notes"):
@@ -408,7 +422,7 @@ def correction_summary(spark: SparkSession, source_dir: str,
 
 
 def soap_prompt_render(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
-    selected = summary.top_risk_patients(gold_summary(spark, source_dir), n)
+    selected = summary.top_risk_patients(gold_rows(spark, source_dir), n)
     return selected.select("patient_id", prompts.soap_prompt().alias("prompt"))
 
 
@@ -425,7 +439,7 @@ def correction_prompt_render(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def objective_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    profile = summary.patient_vital_profile(strict_readings(spark, source_dir))
+    profile = summary.patient_vital_profile(strict_rows(spark, source_dir))
     return profile.select("patient_id", prompts.objective_lines().alias("objective"))
 
 
@@ -466,31 +480,22 @@ def gold_vitals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- synthetic cohorts
 
-READINGS_PER_PATIENT = 50
-
-
-def cohort_size(spark: SparkSession, source_dir: str) -> int:
-    """Patients for a synthetic cohort as large as the observed reading feed (50 readings each)."""
-    rows = _src(spark, source_dir, "vital_readings").count()
-    return max(1, rows // READINGS_PER_PATIENT)
-
+PATIENTS = 10_000  # in a synthetic cohort unless asked otherwise
 
 PROFILE_COLUMNS = ("patient_id", "age", "gender", "bmi", "condition")
 
 
-def synth_patients(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """A stored synthetic profile table sized to the observed feed."""
-    n = cohort_size(spark, source_dir)
+def synth_patients(spark: SparkSession, source_dir: str, n: int = PATIENTS, seed: int = 42) -> DataFrame:
+    """A stored table of n synthetic profiles; no source table is read."""
     profiles = synthetic.synth_patients(spark, n, seed).select(*PROFILE_COLUMNS)
     return session_warehouse(spark, source_dir).write(profiles, "bronze", "synthetic_profiles")
 
 
-def synth_vitals_chain(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    n = cohort_size(spark, source_dir)
+def synth_vitals_chain(spark: SparkSession, source_dir: str, n: int = PATIENTS, seed: int = 42) -> DataFrame:
     return synthetic.synth_vitals_chain(synthetic.synth_patients(spark, n, seed), seed=seed)
 
 
-def synthetic_cohort(spark: SparkSession, source_dir: str, seed: int = 42,
+def synthetic_cohort(spark: SparkSession, source_dir: str, n: int = PATIENTS, seed: int = 42,
                      t0: str = "2026-01-01 00:00:00") -> DataFrame:
     """Profiles and sampled readings of a synthetic cohort; the readings replace the bronze vitals.
 
@@ -498,7 +503,6 @@ def synthetic_cohort(spark: SparkSession, source_dir: str, seed: int = 42,
     are read from it.
     """
     wh = session_warehouse(spark, source_dir)
-    n = cohort_size(spark, source_dir)
     patients = synthetic.synth_patients(spark, n, seed)
     wh.write(patients.select(*PROFILE_COLUMNS), "bronze", "synthetic_profiles")
     chain = wh.write(synthetic.synth_vitals_chain(patients, seed=seed), "bronze", "synthetic_chain")
@@ -518,7 +522,7 @@ def clinical_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     dispatches = _src(spark, source_dir, "dispatches")
     history = _src(spark, source_dir, "history_records")
     out = summary.clinical_profile(
-        summary.patient_vital_profile(strict_readings(spark, source_dir)),
+        summary.patient_vital_profile(strict_rows(spark, source_dir)),
         dispatches, refine.refine_emergency(dispatches), refine.refine_history(history),
     )
     return session_warehouse(spark, source_dir).write(out, "gold", "clinical_profile")
@@ -593,4 +597,4 @@ def image_findings(spark: SparkSession, source_dir: str, image_root: str | None
 
 
 def alert_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summary.alert_reason_counts(silver_readings(spark, source_dir))
+    return summary.alert_reason_counts(clean_readings(spark, source_dir))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -27,23 +26,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wardf
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    shared_dir(spark)
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from `spark.checkpoint.dir`. Where the session has none (a local run),
-    a fresh folder is made and registered, so later calls share it.
+    Read from `spark.checkpoint.dir`, or else the folder set for checkpoints. A local session without either gets a
+    fresh folder, which later calls share. On a cluster the setting is required: executors could not see each other's
+    files in a folder made here.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return str(jdir.get()).rstrip("/")
-    local = tempfile.mkdtemp(prefix="wardflow-")
-    os.makedirs(local, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    context = spark.sparkContext
+    jdir = context._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardflow-"))
+        jdir = context._jsc.sc().getCheckpointDir()
+    return str(jdir.get()).rstrip("/")
