@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from wardflow.functions import verdicts
-from wardflow.operators import matching, refine, tracking
+from wardflow.operators import inference, matching, refine, tracking
 from wardflow.operators.models import ModelSpec
 from wardflow.plans import jobs
+from wardflow.streaming import vitals
 
 
 def test_verdict_documents_are_read_strictly(spark):
@@ -58,3 +59,18 @@ def test_reports_leave_stored_tables_alone(spark, data_root):
     assert jobs.risk_distribution(spark, source).count() > 0
     jobs.inference_selection(spark, source).collect()
     assert stored.count() > 0
+
+
+def test_an_encoder_without_a_reply_fails_only_its_row(spark):
+    table = spark.createDataFrame([(1, "silent"), (2, "fine")], "candidate_id long, diagnosis string")
+    encoder = ModelSpec("silent", lambda: lambda text: None if text == "silent" else [1.0])
+    rows = {r["candidate_id"]: r for r in inference.text_embedding(table, encoder).collect()}
+    assert rows[1]["embedding"] is None and rows[1]["error"] and rows[2]["embedding"] == [1.0]
+
+
+def test_a_feed_may_be_a_folder_of_part_files(spark, data_root, tmp_path):
+    readings = spark.read.parquet(f"{data_root}/sf0.001/vital_readings.parquet").limit(500)
+    readings.repartition(3).write.parquet(f"{tmp_path}/feed/vital_readings.parquet")
+    found = vitals.run_refine(spark, f"{tmp_path}/feed", f"{tmp_path}/silver", f"{tmp_path}/progress")
+    stored = spark.read.parquet(f"{tmp_path}/feed/vital_readings.parquet")
+    assert found.count() == refine.refine_vitals(stored).count() > 0

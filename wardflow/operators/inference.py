@@ -51,13 +51,17 @@ def batch_predict(df: DataFrame, input_col: str, spec: ModelSpec = NOTE_SECTIONS
     )
 
 
+def _vector(encoder, value) -> list[float]:
+    return [float(v) for v in encoder(value)]
+
+
 def text_embedding(candidates: DataFrame, spec: ModelSpec = TEXT_ENCODER) -> DataFrame:
     """Each candidate diagnosis encoded by the text encoder; a failure keeps its message."""
     def call(model, settings, row):
-        vec, err = guarded(model, none_if_missing(row["diagnosis"]))
+        vec, err = guarded(_vector, model, none_if_missing(row["diagnosis"]))
         return {
             "candidate_id": int(row["candidate_id"]), "diagnosis": row["diagnosis"],
-            "embedding": None if err else [float(v) for v in vec], "error": err,
+            "embedding": vec, "error": err,
         }
 
     return map_model(
@@ -76,8 +80,8 @@ def image_embedding(studies: DataFrame, image_root: str, spec: ModelSpec = IMAGE
                "model_version": spec.name, "embedding": None, "status": "missing", "error": None}
         if file is None:
             return out
-        vec, err = guarded(model, f"{root}/{file}")
-        out.update(embedding=None if err else [float(v) for v in vec],
+        vec, err = guarded(_vector, model, f"{root}/{file}")
+        out.update(embedding=vec,
                    status="error" if err else "ok", error=err)
         return out
 
@@ -89,8 +93,11 @@ def image_embedding(studies: DataFrame, image_root: str, spec: ModelSpec = IMAGE
     )
 
 
+CALLING_TASKS = 8  # tasks that call a model at the same time
+
+
 def generate_notes(selected: DataFrame, spec: ModelSpec = NOTE_WRITER,
-                   per_second: float | None = None) -> DataFrame:
+                   per_second: float | None = None, tasks: int = CALLING_TASKS) -> DataFrame:
     """One SOAP note per selected patient; filtered and failed calls recorded as rows."""
     def call(model, settings, row):
         reply, err = guarded(model, row["prompt"], **settings)
@@ -108,7 +115,7 @@ def generate_notes(selected: DataFrame, spec: ModelSpec = NOTE_WRITER,
     out = map_model(
         src, spec, call,
         "patient_id string, soap_note string, model_version string, tokens_used bigint, status string",
-        per_second=per_second,
+        per_second=per_second, tasks=tasks,
     )
     return out.withColumn("created_at", F.current_timestamp())
 
@@ -117,7 +124,8 @@ def error_document(reason: str) -> str:
     return json.dumps({"error": reason, "overall_score": 0.0, "confidence": 0.0})
 
 
-def grade_notes(inputs: DataFrame, spec: ModelSpec = JUDGE) -> DataFrame:
+def grade_notes(inputs: DataFrame, spec: ModelSpec = JUDGE, per_second: float | None = None,
+                tasks: int = CALLING_TASKS) -> DataFrame:
     """One verdict per judge input row, the reply kept when it is a JSON object."""
     def call(model, settings, row):
         reply, err = guarded(model, row["prompt"], **settings)
@@ -132,7 +140,7 @@ def grade_notes(inputs: DataFrame, spec: ModelSpec = JUDGE) -> DataFrame:
         return {"patient_id": none_if_missing(row["patient_id"]), "evaluation_json": doc}
 
     src = inputs.select("patient_id", prompts.judge_prompt().alias("prompt"))
-    graded = map_model(src, spec, call, "patient_id string, evaluation_json string")
+    graded = map_model(src, spec, call, "patient_id string, evaluation_json string", per_second, tasks)
     parsed = graded.select("patient_id", "evaluation_json",
                            V.parsed_verdict("evaluation_json").alias("v"))
     return parsed.select(

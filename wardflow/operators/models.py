@@ -73,18 +73,23 @@ def map_model(
     call: Callable[[Callable, dict, pd.Series], dict],
     schema: str,
     per_second: float | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply `call(model, settings, row)` to every row; it returns the output row as a dict.
 
+    With `tasks`, rows are spread over so many tasks, which share the request rate `per_second`; a rate without
+    `tasks` is kept by a single task.
+
     Exceptions raised by `call` are not caught here; callers catch per row so
     each output keeps its own error text.
     """
-    tasks = max(1, df.rdd.getNumPartitions()) if per_second else 1
+    if per_second and tasks is None:
+        tasks = 1
     out_cols = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = spec.load()
-        limiter = RateLimit(per_second, tasks)
+        limiter = RateLimit(per_second, tasks or 1)
         for batch in batches:
             rows = []
             for _, row in batch.iterrows():
@@ -92,7 +97,7 @@ def map_model(
                 rows.append(call(model, spec.settings, row))
             yield pd.DataFrame(rows, columns=out_cols)
 
-    return df.mapInPandas(run, schema)
+    return (df.repartition(tasks) if tasks else df).mapInPandas(run, schema)
 
 
 def guarded(fn: Callable, *args, **kwargs) -> tuple[object, str | None]:

@@ -387,19 +387,19 @@ def soap_note_generation(spark: SparkSession, source_dir: str, n: int = 100,
                          fresh: bool = False) -> DataFrame:
     """Draft notes for the selected patients not yet stored, append them, return their notes.
 
-    A restart skips patients whose note is already stored, so no patient is
-    sent to the model twice across runs. `fresh` replaces the notes table instead.
+    A restart skips patients whose note by this model is already stored, so no patient is
+    sent to the same model twice. `fresh` replaces the notes table instead.
     """
     wh = session_warehouse(spark, source_dir)
     gold = gold if gold is not None else gold_rows(spark, source_dir)
     chosen = summary.top_risk_patients(gold, n)
     todo = chosen
     if not fresh and wh.exists(spark, "results", "notes"):
-        done = wh.read(spark, "results", "notes").select("patient_id")
+        done = wh.read(spark, "results", "notes").where(F.col("model_version") == spec.name).select("patient_id")
         todo = chosen.join(done, chosen["patient_id"].eqNullSafe(done["patient_id"]), "left_anti")
     notes = inference.generate_notes(todo, spec, per_second).select(*NOTE_COLUMNS)
     notes.write.mode("overwrite" if fresh else "append").parquet(wh.path("results", "notes"))
-    stored = wh.read(spark, "results", "notes")
+    stored = wh.read(spark, "results", "notes").where(F.col("model_version") == spec.name)
     ids = chosen.select("patient_id")
     return stored.join(ids, stored["patient_id"].eqNullSafe(ids["patient_id"]), "left_semi")
 

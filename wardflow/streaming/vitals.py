@@ -25,6 +25,7 @@ from wardflow.functions.numeric import mean_half_up_parts, to_units
 from wardflow.functions.rules import VITALS, AlertThresholds, alert_conditions, alert_reasons
 from wardflow.operators import refine
 from wardflow.operators.summary import VITAL_DECIMALS
+from wardflow.plans.warehouse import has_data
 from wardflow.sources.tables import SCHEMAS
 
 STREAM_SILVER_COLUMNS = ("patient_id", "timestamp", *VITALS, "severity_index", "risk_score")
@@ -36,20 +37,18 @@ ALERT_COLUMNS = (
 
 def reading_feed(spark: SparkSession, feed_dir: str, pattern: str = "vital_readings*.parquet",
                  files_per_batch: int = 8) -> DataFrame:
-    """The reading feed as a stream of files named by `pattern` under `feed_dir`."""
+    """The reading feed as a stream of the files, or folders of part files, named by `pattern` under `feed_dir`."""
     return (
         spark.readStream.schema(SCHEMAS["vital_readings"])
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_dir)
+        .parquet(f"{feed_dir.rstrip('/')}/{pattern}")
     )
 
 
 def _stored_keys(spark: SparkSession, silver_path: str, before_batch: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(silver_path)
-    except Exception:
+    if not has_data(spark, silver_path):
         return None
+    stored = spark.read.parquet(silver_path)
     return stored.filter(F.col("batch") < before_batch).select(*refine.DEDUP_KEY)
 
 
