@@ -8,13 +8,16 @@ return the stored rows, so the result is read from files, not recomputed.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import offline_models, prompts
-from wardflow.operators import imaging, inference, matching, profiling, refine, review, summary, synthetic, tracking
+from wardflow.operators import (
+    imaging, inference, matching, outcomes, profiling, refine, release, review, summary, synthetic, tracking,
+)
 from wardflow.operators import priors as prior_ops
 from wardflow.plans import registry
 from wardflow.plans.warehouse import Warehouse, path_exists, session_warehouse
@@ -598,3 +601,42 @@ def image_findings(spark: SparkSession, source_dir: str, image_root: str | None
 
 def alert_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary.alert_reason_counts(clean_readings(spark, source_dir))
+
+
+# ---------------------------------------------------------------- care over time
+
+def alert_episodes(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return outcomes.alert_episodes(clean_readings(spark, source_dir), gap_minutes)
+
+
+def dispatch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.dispatch_outcomes(_src(spark, source_dir, "dispatches"))
+
+
+def handover_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.handover_risk(_src(spark, source_dir, "dispatches"), clean_readings(spark, source_dir))
+
+
+def note_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outcomes.note_model_comparison(
+        _src(spark, source_dir, "soap_notes"), _src(spark, source_dir, "judge_verdicts")
+    )
+
+
+def run_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tracking.run_overview(_all_runs(spark, source_dir))
+
+
+def deidentified_release(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Store research copies of the four clinical tables; return the history copy.
+
+    Give the same secret again to keep patients' keys across releases. Without one, a new random secret is used and
+    forgotten, so this release can't be linked to any other.
+    """
+    wh = session_warehouse(spark, source_dir)
+    secret = secret or secrets.token_hex(32)
+    copies = {
+        name: wh.write(release.released(_src(spark, source_dir, name), columns, secret), "results", f"release_{name}")
+        for name, columns in release.RELEASED.items()
+    }
+    return copies["history_records"]
