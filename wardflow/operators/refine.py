@@ -226,5 +226,4 @@ def upsert_dispatches(wh, batch: DataFrame, layer: str = "silver", table: str =
     if wh.exists(spark, layer, table):
         held = wh.read(spark, layer, table).select("dispatch_id")
         incoming = incoming.join(held, "dispatch_id", "left_anti").select(*batch.columns)
-    incoming.write.mode("append").parquet(wh.path(layer, table))
-    return wh.read(spark, layer, table)
+    return wh.append(incoming, layer, table)

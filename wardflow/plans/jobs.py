@@ -100,12 +100,11 @@ def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary.risk_distribution(clean_readings(spark, source_dir))
 
 
-def silver_promote(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Copy history, dispatches and imaging to silver unchanged, stamped; rows per table."""
-    wh = session_warehouse(spark, source_dir)
+def promote(wh: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
+    """Store each source in silver unchanged but for a fresh stamp; rows per source."""
     parts = []
-    for name in ("history_records", "dispatches", "imaging_studies"):
-        stored = wh.write(refine.stamp(_src(spark, source_dir, name)), "silver", LAYER_TABLE[name])
+    for name, rows in sources.items():
+        stored = wh.write(refine.stamp(rows), "silver", LAYER_TABLE[name])
         parts.append(
             stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
@@ -113,6 +112,14 @@ def silver_promote(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+PROMOTED = ("history_records", "dispatches", "imaging_studies")
+
+
+def silver_promote(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy history, dispatches and imaging to silver unchanged, stamped; rows per table."""
+    return promote(session_warehouse(spark, source_dir), {n: _src(spark, source_dir, n) for n in PROMOTED})
+
+
 def dispatch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the dispatch feed into the silver dispatch table keyed by dispatch_id."""
     return refine.upsert_dispatches(
@@ -210,21 +217,21 @@ def candidate_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def store_matches(wh: Warehouse, studies: DataFrame, embeddings: DataFrame, candidates: DataFrame,
+                  gold: DataFrame) -> DataFrame:
+    """Store each imaging patient's best match, and one nested document per patient with the best candidates."""
+    ranked = wh.write(matching.ranked_matches(studies, embeddings, candidates, gold), "results", "ranked_matches")
+    matching.match_documents(ranked).write.mode("overwrite").json(f"{wh.root}/_documents/match_documents")
+    return wh.write(ranked.select(*matching.MATCH_COLUMNS), "results", "matches")
+
+
 def diagnosis_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best candidate per patient's first study, stored with one nested document per patient."""
-    wh = session_warehouse(spark, source_dir)
-    embeddings = _src(spark, source_dir, "image_embeddings")
-    candidates = _src(spark, source_dir, "diagnosis_candidates")
-    matches = wh.write(
-        matching.diagnosis_matching(
-            _src(spark, source_dir, "imaging_studies"), embeddings, candidates
-        ),
-        "results", "matches",
+    return store_matches(
+        session_warehouse(spark, source_dir), _src(spark, source_dir, "imaging_studies"),
+        _src(spark, source_dir, "image_embeddings"), _src(spark, source_dir, "diagnosis_candidates"),
+        gold_rows(spark, source_dir),
     )
-    ranking = matching.candidate_ranking(embeddings, candidates)
-    docs = matching.match_documents(matches, ranking)
-    docs.write.mode("overwrite").json(f"{wh.root}/_documents/match_documents")
-    return matches
 
 
 # ---------------------------------------------------------------- notes and verdicts
@@ -401,8 +408,9 @@ def soap_note_generation(spark: SparkSession, source_dir: str, n: int = 100,
         done = wh.read(spark, "results", "notes").where(F.col("model_version") == spec.name).select("patient_id")
         todo = chosen.join(done, chosen["patient_id"].eqNullSafe(done["patient_id"]), "left_anti")
     notes = inference.generate_notes(todo, spec, per_second).select(*NOTE_COLUMNS)
-    notes.write.mode("overwrite" if fresh else "append").parquet(wh.path("results", "notes"))
-    stored = wh.read(spark, "results", "notes").where(F.col("model_version") == spec.name)
+    if fresh:
+        return wh.write(notes, "results", "notes")
+    stored = wh.append(notes, "results", "notes").where(F.col("model_version") == spec.name)
     ids = chosen.select("patient_id")
     return stored.join(ids, stored["patient_id"].eqNullSafe(ids["patient_id"]), "left_semi")
 

@@ -7,15 +7,18 @@ stops the run with every earlier table intact, and a rerun replaces each table.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.operators import inference, matching, review, summary, tracking
+from wardflow.operators import inference, refine, review, summary, tracking
+from wardflow.operators.models import ModelSpec
 from wardflow.plans import jobs
 from wardflow.plans.warehouse import LAYERS, Warehouse, session_warehouse
-from wardflow.sources.tables import SCHEMAS
+from wardflow.sources.tables import SCHEMAS, read_table
 
 LAYER_COMMENTS = {
     "bronze": "Raw clinical sources as received, stamped at ingest.",
@@ -66,25 +69,25 @@ def _schema_of(spark: SparkSession, role_source: str | None, table: str) -> T.St
 def create_layers(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Create missing layers and their tables (empty, typed, commented); report what existed.
 
-    Layers are catalog databases located in the warehouse; tables are Parquet
-    tables at their warehouse paths. Existing tables and rows are left alone.
+    Layers are catalog databases located in the warehouse, one set per source folder; tables are
+    the Parquet tables stored there, and follow them when they are replaced. Existing tables and rows are left alone.
     """
     rows = []
     for layer in LAYERS:
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT '{LAYER_COMMENTS[layer]}' "
+            f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)} COMMENT '{LAYER_COMMENTS[layer]}' "
             f"LOCATION '{wh.root}/{layer}'"
         )
     for layer, role, table, source, comment in LAYER_TABLES:
         existed = wh.exists(spark, layer, table)
         if not existed:
-            schema = _schema_of(spark, source, table)
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(wh.path(layer, table))
-        if not spark.catalog.tableExists(f"{layer}.{table}"):
+            wh.write(spark.createDataFrame([], _schema_of(spark, source, table)), layer, table)
+        name = f"{wh.database(layer)}.{table}"
+        if not spark.catalog.tableExists(name):
             spark.catalog.createTable(
-                f"{layer}.{table}", path=wh.path(layer, table), source="parquet", description=comment
+                name, path=wh.location(spark, layer, table), source="parquet", description=comment
             )
-        rows.append((layer, role, f"{layer}.{table}", existed))
+        rows.append((layer, role, name, existed))
     return spark.createDataFrame(rows, "layer string, role string, table_name string, existed boolean")
 
 
@@ -92,70 +95,106 @@ def create_layers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return create_layers(spark, session_warehouse(spark, source_dir))
 
 
-def _count_row(layer: str, table: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"
-    )
+@dataclass(frozen=True)
+class Models:
+    """The models that a full run calls."""
 
+    writer: ModelSpec = inference.NOTE_WRITER
+    judge: ModelSpec = inference.JUDGE
+    corrector: ModelSpec = inference.CORRECTOR
 
-def full_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every stage in order, from raw sources to tracked runs; one row per table written.
 
-    Stage times and counts are written to `results.run_log`.
+def full_run(spark: SparkSession, source_dir: str, models: Models = Models()) -> DataFrame:
+    """Every stage in order, each on the tables that earlier stages stored; one row per table written.
+
+    Stages, their seconds, rows written and outcome are logged in `results.run_log`, also when one fails.
     """
     wh = session_warehouse(spark, source_dir)
     create_layers(spark, wh)
-    written: list[tuple[str, str, DataFrame]] = []
-    log = []
-
-    def stage(name, fn):
-        t = time.time()
-        out = fn()
-        log.append((name, round(time.time() - t, 3)))
-        return out
-
-    stage("bronze_ingest", lambda: jobs.bronze_ingest(spark, source_dir, wh))
-    for src, table in jobs.LAYER_TABLE.items():
-        written.append(("bronze", table, wh.read(spark, "bronze", table)))
-    silver = stage("silver_vitals_refine", lambda: jobs.silver_readings(spark, source_dir, wh))
-    written.append(("silver", "cleaned_vitals", silver))
-    stage("silver_promote", lambda: jobs.silver_promote(spark, source_dir))
-    for table in ("history", "dispatches", "imaging"):
-        written.append(("silver", table, wh.read(spark, "silver", table)))
-    gold = stage("gold_patient_summary", lambda: wh.write(
-        summary.patient_summary(silver, jobs._src(spark, source_dir, "history_records")),
-        "gold", "patient_summary"))
-    written.append(("gold", "patient_summary", gold))
-    matches = stage("diagnosis_matching", lambda: jobs.diagnosis_matching(spark, source_dir))
-    written.append(("results", "matches", matches))
-    notes = stage("soap_note_generation",
-                  lambda: jobs.soap_note_generation(spark, source_dir, gold=gold, fresh=True))
-    written.append(("results", "notes", notes))
-    inputs = review.judge_inputs(jobs._src(spark, source_dir, "soap_notes"), gold)
-    verdicts = stage("judge_evaluation", lambda: wh.write(
-        inference.grade_notes(inputs), "results", "verdicts"))
-    written.append(("results", "verdicts", verdicts))
-    queue = review.correction_queue(
-        jobs._src(spark, source_dir, "judge_verdicts"), jobs._src(spark, source_dir, "soap_notes")
-    )
-    corrections = stage("correction_summary", lambda: wh.write(
-        inference.correct_notes(queue), "results", "corrections"))
-    written.append(("results", "corrections", corrections))
-
-    def tracked():
-        runs = tracking.all_runs(gold, matches, jobs._src(spark, source_dir, "soap_notes"),
-                                 jobs._src(spark, source_dir, "judge_verdicts")).checkpoint(eager=True)
-        wh.write(tracking.metric_rows(runs), "results", "run_metrics")
-        return wh.write(tracking.run_table(runs), "results", "runs")
-
-    runs = stage("experiment_tracking", tracked)
-    written.append(("results", "runs", runs))
-    written.append(("results", "run_metrics", wh.read(spark, "results", "run_metrics")))
-
-    counts = _union([_count_row(layer, table, df) for layer, table, df in written])
-    stored = wh.write(counts, "results", "run_counts")
-    wh.write(spark.createDataFrame(log, "stage string, seconds double"), "results", "run_log")
-    return stored
+    counts: list[tuple[str, str, int]] = []
+    log: list[tuple[str, str, float, int | None]] = []
+
+    def stage(name: str, store: Callable[[], list[tuple[str, str]]]) -> None:
+        begun = time.monotonic()
+        seconds = lambda: round(time.monotonic() - begun, 3)
+        try:
+            written = [(layer, table, wh.read(spark, layer, table).count()) for layer, table in store()]
+        except Exception:
+            log.append((name, "failed", seconds(), None))
+            raise
+        counts.extend(written)
+        log.append((name, "done", seconds(), sum(n for _, _, n in written)))
+
+    def stored(layer: str, table: str) -> DataFrame:
+        return wh.read(spark, layer, table)
+
+    def raw(name: str) -> DataFrame:
+        return stored("bronze", jobs.LAYER_TABLE[name]).drop("processed_at")
+
+    def bronze():
+        jobs.bronze_ingest(spark, source_dir, wh)
+        return [("bronze", table) for table in jobs.LAYER_TABLE.values()]
+
+    def silver():
+        wh.write(refine.stamp(refine.refine_vitals(raw("vital_readings"))), "silver", "cleaned_vitals")
+        return [("silver", "cleaned_vitals")]
+
+    def promoted():
+        jobs.promote(wh, {name: raw(name) for name in jobs.PROMOTED})
+        return [("silver", jobs.LAYER_TABLE[name]) for name in jobs.PROMOTED]
+
+    def gold():
+        history = stored("silver", "history").drop("processed_at")
+        wh.write(summary.patient_summary(stored("silver", "cleaned_vitals"), history), "gold", "patient_summary")
+        return [("gold", "patient_summary")]
+
+    def matches():
+        jobs.store_matches(
+            wh, stored("silver", "imaging"), read_table(spark, source_dir, "image_embeddings"),
+            read_table(spark, source_dir, "diagnosis_candidates"), stored("gold", "patient_summary"))
+        return [("results", "matches")]
+
+    def notes():
+        jobs.soap_note_generation(
+            spark, source_dir, spec=models.writer, gold=stored("gold", "patient_summary"), fresh=True)
+        return [("results", "notes")]
+
+    def verdicts():
+        batch = review.judge_inputs(stored("results", "notes"), stored("gold", "patient_summary"))
+        wh.write(inference.grade_notes(batch, models.judge), "results", "verdicts")
+        return [("results", "verdicts")]
+
+    def as_text(df: DataFrame, *columns: str) -> DataFrame:
+        return df.withColumns({c: F.col(c).cast("string") for c in columns})
+
+    def corrections():
+        queue = review.correction_queue(as_text(stored("results", "verdicts"), "overall_score"), stored("results", "notes"))
+        wh.write(inference.correct_notes(queue, models.corrector), "results", "corrections")
+        return [("results", "corrections")]
+
+    def runs():
+        tracked = tracking.all_runs(
+            stored("gold", "patient_summary"), stored("results", "matches"),
+            as_text(stored("results", "notes"), "tokens_used"),
+            as_text(stored("results", "verdicts"), "overall_score", "confidence"))
+        wh.write(tracking.run_table(tracked), "results", "runs")
+        wh.write(tracking.metric_rows(tracked), "results", "run_metrics")
+        return [("results", "runs"), ("results", "run_metrics")]
+
+    try:
+        stage("bronze_ingest", bronze)
+        stage("silver_vitals_refine", silver)
+        stage("silver_promote", promoted)
+        stage("gold_patient_summary", gold)
+        stage("diagnosis_matching", matches)
+        stage("soap_note_generation", notes)
+        stage("judge_evaluation", verdicts)
+        stage("correction_summary", corrections)
+        stage("experiment_tracking", runs)
+    finally:
+        rows = spark.createDataFrame(log, "stage string, outcome string, seconds double, row_count bigint")
+        wh.write(rows, "results", "run_log")
+    return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -189,5 +228,5 @@ def layer_parquet_export(spark: SparkSession, source_dir: str, target: str | Non
     """Run the pipeline, then export every table it wrote (by default to the warehouse's export folder)."""
     wh = session_warehouse(spark, source_dir)
     written = full_run(spark, source_dir).select("layer", "table_name").collect()
-    tables = [(r["layer"], r["table_name"]) for r in written]
+    tables = [(r["layer"], r["table_name"]) for r in written] + [("results", "run_log")]
     return export_layers(spark, wh, target or f"{wh.root}/_export", tables)

@@ -9,6 +9,8 @@ and a lost executor re-reads files instead of recomputing earlier stages.
 from __future__ import annotations
 
 import hashlib
+import re
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.session import shared_dir
 
 LAYERS = ("bronze", "silver", "gold", "results")
+VERSION = re.compile("v[0-9]{20}")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Parquet tables under `root/<layer>/<table>`."""
+    """Parquet tables under `root/<layer>/<table>`.
+
+    A table that is replaced gets a new version folder, and readers take the newest complete one. So a result read
+    earlier stays readable, a job may read the table it replaces, and a failed write changes nothing. Old versions stay
+    until the deployment's own retention removes them.
+    """
 
     root: str
 
@@ -29,47 +37,48 @@ class Warehouse:
             raise ValueError(f"unknown layer {layer!r}")
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def write(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace `layer.table` with `df` and return the stored table.
+    def database(self, layer: str) -> str:
+        """The catalog database of a layer; warehouses of different sources have their own."""
+        return f"{layer}_{source_key(self.root)[:8]}"
 
-        A plan that reads the table it replaces is materialised to the
-        checkpoint folder first, so the overwrite never deletes its own input.
-        """
+    def location(self, spark: SparkSession, layer: str, table: str) -> str:
+        """The folder of the table's newest complete version, or the table's own folder if it has no versions."""
         path = self.path(layer, table)
-        if any(path in f for f in _input_files(df)):
-            df = df.checkpoint(eager=True)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return df.sparkSession.read.parquet(path)
+        versions = sorted((n for n in _children(spark, path) if VERSION.fullmatch(n)), reverse=True)
+        done = (f"{path}/{n}" for n in versions if path_exists(spark, f"{path}/{n}/_SUCCESS"))
+        return next(done, path)
+
+    def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Replace `layer.table` with `df` and return the stored table."""
+        spark = df.sparkSession
+        path = f"{self.path(layer, table)}/v{time.time_ns():020d}"
+        df.write.parquet(path)
+        name = f"{self.database(layer)}.{table}"
+        if spark.catalog.databaseExists(self.database(layer)) and spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        return spark.read.parquet(path)
+
+    def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Add rows to `layer.table`, which is made if absent, and return the stored table."""
+        spark = df.sparkSession
+        if not self.exists(spark, layer, table):
+            return self.write(df, layer, table)
+        df.write.mode("append").parquet(self.location(spark, layer, table))
+        return self.read(spark, layer, table)
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(layer, table))
+        return spark.read.parquet(self.location(spark, layer, table))
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        """True when the table folder holds a committed dataset (a success marker or data files).
-
-        A folder left empty by an interrupted overwrite counts as absent.
-        """
-        return has_data(spark, self.path(layer, table))
-
-    def tables(self, spark: SparkSession, layer: str) -> list[str]:
-        """Names of the tables stored in a layer, sorted."""
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{layer}")
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(jpath):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
-        return sorted(n for n in names if not n.startswith(("_", ".")))
+        """True when the table holds a committed dataset (a success marker or data files)."""
+        return has_data(spark, self.location(spark, layer, table))
 
 
-def _input_files(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -80,13 +89,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return False
-    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-    return any(n == "_SUCCESS" or n.endswith(".parquet") or "=" in n for n in names)
+    return any(n == "_SUCCESS" or n.endswith(".parquet") or "=" in n for n in _children(spark, path))
 
 
 def session_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
