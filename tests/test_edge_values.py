@@ -74,3 +74,10 @@ def test_a_feed_may_be_a_folder_of_part_files(spark, data_root, tmp_path):
     found = vitals.run_refine(spark, f"{tmp_path}/feed", f"{tmp_path}/silver", f"{tmp_path}/progress")
     stored = spark.read.parquet(f"{tmp_path}/feed/vital_readings.parquet")
     assert found.count() == refine.refine_vitals(stored).count() > 0
+
+
+def test_means_keep_fine_decimals(spark):
+    from wardflow.functions.numeric import exact_mean
+    values = spark.createDataFrame([(0.0499,), (0.0499,), (0.0503,), (-0.5,)], "v double")
+    assert values.where("v > 0").agg(exact_mean("v", 1)).first()[0] == 0.1  # the mean is 0.05003...
+    assert values.where("v < 0.05 AND v > 0").agg(exact_mean("v", 1)).first()[0] == 0.0

@@ -1,29 +1,48 @@
-"""The streamed silver table equals batch silver cleaning, and a restart adds nothing."""
+"""Streamed tables equal their batch counterparts, whatever the order, batches and restarts of the feed."""
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import as_bag
-from wardflow.operators import refine
+from wardflow.operators import refine, summary
 from wardflow.sources.tables import read_table
 from wardflow.streaming import vitals
 
 
-def test_stream_refine_alerts_and_gold(spark, data_root, tmp_path):
-    feed = f"{data_root}/sf0.001"
-    silver = str(tmp_path / "silver")
-    cols = list(vitals.STREAM_SILVER_COLUMNS)
-    streamed = vitals.run_refine(spark, feed, silver, str(tmp_path / "ck_refine"))
-    batch = refine.refine_vitals(read_table(spark, feed, "vital_readings")).select(*cols)
-    assert as_bag(streamed.select(*cols).collect()) == as_bag(batch.collect())
+@pytest.mark.parametrize("order", ["asc", "desc"])
+def test_streams_equal_batch_results(spark, data_root, tmp_path, order):
+    raw = read_table(spark, f"{data_root}/odd", "vital_readings")
+    # Late copies that sort before and after the first one, made up for the test.
+    late = raw.withColumn("diastolic_bp", F.col("diastolic_bp") - 1).unionByName(
+        raw.withColumn("spo2", F.col("spo2") + 1)).unionByName(raw)
+    feed, log = str(tmp_path / "feed"), str(tmp_path / "log")
+    column = F.col("diastolic_bp")
+    shuffled = late.orderBy(column.asc() if order == "asc" else column.desc())
+
+    def up_to_date():
+        silver = vitals.run_refine(spark, feed, log, str(tmp_path / "ck"), buckets=4, files_per_batch=2)
+        alerts = vitals.run_alerts(spark, log, str(tmp_path / "alerts"), str(tmp_path / "ck_alerts"), buckets=4)
+        gold = vitals.run_gold(spark, log, str(tmp_path / "gold"), str(tmp_path / "ck_gold"), buckets=4)
+        return silver, alerts, gold
+
+    rows = shuffled.collect()
+    half = len(rows) // 2
+    for name, part in (("vital_readings_1.parquet", rows[:half]), ("vital_readings_2.parquet", rows[half:])):
+        spark.createDataFrame(part, raw.schema).repartition(3).write.parquet(f"{feed}/{name}")
+        up_to_date()  # each call starts the streams again
+    silver, alerts, gold = up_to_date()
 
-    again = vitals.run_refine(spark, feed, silver, str(tmp_path / "ck_refine"))
-    assert again.count() == streamed.count()
+    batch = refine.refine_vitals(late).select(*vitals.STREAM_SILVER_COLUMNS).cache()
+    assert as_bag(silver.collect()) == as_bag(batch.collect())
+    breached = batch.where("spo2 < 90 OR heart_rate > 120 OR temperature > 38.5 OR respiratory_rate > 25")
+    columns = vitals.ALERT_COLUMNS[:-1]
+    assert as_bag(alerts.select(*columns).collect()) == as_bag(breached.select(*columns).collect())
+    assert alerts.where("size(reasons) = 0").count() == 0
+    expected = summary.patient_vitals(batch).select(*vitals.GOLD_STREAM_COLUMNS)
+    assert as_bag(gold.collect()) == as_bag(expected.collect())
 
-    alerts = vitals.run_alerts(spark, silver, str(tmp_path / "alerts"), str(tmp_path / "ck_alerts"))
-    expected = batch.filter("spo2 < 90 OR heart_rate > 120 OR temperature > 38.5 OR respiratory_rate > 25")
-    assert alerts.count() == expected.count()
-    assert alerts.filter("size(reasons) = 0").count() == 0
-    rerun = vitals.run_alerts(spark, silver, str(tmp_path / "alerts"), str(tmp_path / "ck_alerts"))
-    assert rerun.count() == alerts.count()
 
-    gold = vitals.run_gold(spark, silver, str(tmp_path / "gold"), str(tmp_path / "ck_gold"))
-    assert gold.count() == batch.select("patient_id").distinct().count()
-    assert gold.agg({"vital_count": "sum"}).first()[0] == batch.count()
+def test_empty_feed_gives_empty_tables(spark, tmp_path):
+    log = str(tmp_path / "log")
+    assert vitals.silver_table(spark, log).count() == 0
+    assert vitals.run_gold(spark, log, str(tmp_path / "gold"), str(tmp_path / "ck")).count() == 0

@@ -26,6 +26,7 @@ def to_units(col: Column | str, scale: int = 2) -> Column:
 
 def floor_div(num: Column, den: Column) -> Column:
     """Exact integer floor division for integer columns and a positive denominator."""
+    num, den = num.cast(_INT), den.cast(_INT)
     exact_multiple = (num - F.pmod(num, den)).cast(_INT)
     return (exact_multiple / den.cast(_INT)).cast(_INT)
 
@@ -45,12 +46,12 @@ def mean_half_up_parts(units_sum: Column, n: Column, decimals: int, scale: int =
     return round_half_up_ratio(units_sum, n * (10**scale), decimals)
 
 
-def exact_mean(col: Column | str, decimals: int, scale: int = 2) -> Column:
+def exact_mean(col: Column | str, decimals: int, scale: int = 6) -> Column:
     """Aggregate: the exact mean of non-null values rounded half up.
 
-    Values must carry at most `scale` decimals (vitals carry one or two).
+    Values may carry up to `scale` decimals.
     """
-    u = to_units(col, scale)
+    u = to_units(col, scale).cast("decimal(20,0)")
     return mean_half_up_parts(F.sum(u), F.count(u), decimals, scale)
 
 

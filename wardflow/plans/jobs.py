@@ -458,11 +458,11 @@ def objective_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stream_paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
     wh = session_warehouse(spark, source_dir)
-    state = f"{wh.root}/_streams"
+    state = f"{wh.root}/_streams/by_bucket"
     return {
-        "silver": wh.path("silver", "streamed_vitals"),
-        "alerts": wh.path("results", "vital_alerts"),
-        "gold": wh.path("gold", "streamed_patient_vitals"),
+        "silver": wh.path("silver", "reading_log"),
+        "alerts": wh.path("results", "patient_alerts"),
+        "gold": wh.path("gold", "patient_vitals"),
         "refine_ck": f"{state}/refine",
         "alerts_ck": f"{state}/alerts",
         "gold_ck": f"{state}/gold",
@@ -476,14 +476,14 @@ def vitals_stream_refine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vitals_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refine new readings, then append alerts for those breaching a threshold."""
+    """Refine new readings, then bring the alerts of their patients up to date."""
     p = _stream_paths(spark, source_dir)
     vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
     return vitals_stream.run_alerts(spark, p["silver"], p["alerts"], p["alerts_ck"])
 
 
 def gold_vitals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refine new readings, then fold them into the per-patient vital table."""
+    """Refine new readings, then bring their patients' averages and risk figures up to date."""
     p = _stream_paths(spark, source_dir)
     vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
     return vitals_stream.run_gold(spark, p["silver"], p["gold"], p["gold_ck"])

@@ -1,31 +1,26 @@
 """Continuous refinement, alerting and per-patient aggregation of the reading feed.
 
-The feed is a folder where monitor exports land as Parquet files. Three
-Structured Streaming queries run over it, each with its own checkpoint under
-the shared folder so a restart resumes exactly where the last committed batch
-ended:
-
-* refine: each micro-batch is cleaned and scored with the silver rules,
-  deduplicated within the batch, stripped of keys already stored, and written
-  to its own batch folder of the streamed silver table. A replayed batch
-  overwrites its own folder, so a restart neither loses nor repeats rows.
-* alerts: the streamed silver table is itself read as a stream; clean readings
-  that breach an alert threshold are appended through the exactly-once file
-  sink.
-* gold: running per-patient sums, counts and maxima are kept in the state
-  store and the whole per-patient table is republished after each batch.
+The feed is a folder where monitor exports land as Parquet files. Each Structured Streaming query keeps its own
+checkpoint, so a restart goes on where the last committed batch ended, and every batch writes folders of its own, so a
+batch that runs again replaces what it wrote:
+
+* refine: each batch's plausible readings are added to a log of readings, split by patient bucket. The silver table is
+  the log with one copy kept per reading key, whichever order the copies came in.
+* alerts and gold: for the buckets that a batch touches, the rows are derived again from the bucket's silver readings.
+  Readers take each bucket's newest rows, so a late copy that replaces a reading also changes what follows from it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wardflow.functions.numeric import mean_half_up_parts, to_units
-from wardflow.functions.rules import VITALS, AlertThresholds, alert_conditions, alert_reasons
-from wardflow.operators import refine
-from wardflow.operators.summary import VITAL_DECIMALS
-from wardflow.plans.warehouse import has_data
+from wardflow.functions.rules import VITALS, AlertThresholds, alert_flag, alert_reasons, risk_score
+from wardflow.operators import refine, summary
+from wardflow.plans.warehouse import has_data, path_exists
 from wardflow.sources.tables import SCHEMAS
 
 STREAM_SILVER_COLUMNS = ("patient_id", "timestamp", *VITALS, "severity_index", "risk_score")
@@ -33,6 +28,15 @@ ALERT_COLUMNS = (
     "patient_id", "timestamp", "heart_rate", "systolic_bp", "spo2", "temperature",
     "respiratory_rate", "risk_score", "reasons",
 )
+GOLD_STREAM_COLUMNS = (
+    "patient_id", *[f"avg_{v}" for v in VITALS], "max_risk_score", "avg_risk_score", "vital_count",
+)
+BUCKETS = 32  # patient buckets of a new table; more suit more patients
+LOG_SCHEMA = T.StructType([
+    T.StructField("patient_id", T.StringType()), T.StructField("timestamp", T.TimestampNTZType()),
+    *[T.StructField(v, T.DoubleType()) for v in (*VITALS, "severity_index")],
+    T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType()),
+])
 
 
 def reading_feed(spark: SparkSession, feed_dir: str, pattern: str = "vital_readings*.parquet",
@@ -45,103 +49,83 @@ def reading_feed(spark: SparkSession, feed_dir: str, pattern: str = "vital_readi
     )
 
 
-def _stored_keys(spark: SparkSession, silver_path: str, before_batch: int) -> DataFrame | None:
-    if not has_data(spark, silver_path):
-        return None
-    stored = spark.read.parquet(silver_path)
-    return stored.filter(F.col("batch") < before_batch).select(*refine.DEDUP_KEY)
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("patient_id"), F.lit(buckets)).cast("int")
 
 
-def refine_batch(silver_path: str):
-    """foreachBatch writer of the streamed silver table (one folder per batch id)."""
-
+def log_batch(log_path: str, buckets: int) -> Callable[[DataFrame, int], None]:
+    """Writer of one batch's plausible readings, one copy per reading key, to its own folder of the log."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        clean = refine.refine_vitals(batch)
-        held = _stored_keys(spark, silver_path, batch_id)
-        if held is not None:
-            cond = [clean[k].eqNullSafe(held[k]) for k in refine.DEDUP_KEY]
-            on = cond[0]
-            for c in cond[1:]:
-                on = on & c
-            clean = clean.join(held, on, "left_anti")
-        clean.select(*STREAM_SILVER_COLUMNS).write.mode("overwrite").parquet(
-            f"{silver_path}/batch={batch_id}"
-        )
+        kept = refine.dedup_readings(refine.plausible_readings(batch)).withColumn("bucket", _bucket(buckets))
+        # Rebalancing gathers a bucket's rows in few files and splits a bucket that is far larger than others.
+        kept.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{log_path}/batch={batch_id}")
 
     return write
 
 
-def run_refine(spark: SparkSession, feed_dir: str, silver_path: str, checkpoint: str) -> DataFrame:
-    """Process every feed file not yet processed, then return the streamed silver table."""
-    query = (
-        reading_feed(spark, feed_dir).writeStream.foreachBatch(refine_batch(silver_path))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(silver_path).select(*STREAM_SILVER_COLUMNS)
-
+def silver_table(spark: SparkSession, log_path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The streamed silver readings, of some patient buckets only if named."""
+    if has_data(spark, log_path):
+        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    else:
+        log = spark.createDataFrame([], LOG_SCHEMA)
+    if buckets is not None:
+        log = log.where(F.col("bucket").isin(buckets))
+    kept = refine.dedup_readings(log.drop("batch", "bucket"))
+    return kept.withColumn("risk_score", risk_score()).select(*STREAM_SILVER_COLUMNS)
 
-def silver_stream(spark: SparkSession, silver_path: str) -> DataFrame:
-    schema = spark.read.parquet(silver_path).schema
-    return spark.readStream.schema(schema).parquet(silver_path)
 
-
-def run_alerts(spark: SparkSession, silver_path: str, alerts_path: str, checkpoint: str,
-               thresholds: AlertThresholds = AlertThresholds()) -> DataFrame:
-    """Append an alert row per clean reading breaching a threshold; return all alerts."""
-    readings = silver_stream(spark, silver_path)
-    breach = None
-    for _, cond in alert_conditions(thresholds):
-        breach = cond if breach is None else breach | cond
-    alerts = readings.filter(breach).select(
-        *ALERT_COLUMNS[:-1], alert_reasons(thresholds).alias("reasons")
-    )
+def run_refine(spark: SparkSession, feed_dir: str, log_path: str, checkpoint: str, buckets: int = BUCKETS,
+               files_per_batch: int = 8) -> DataFrame:
+    """Process every feed file not yet processed, then return the streamed silver table."""
     query = (
-        alerts.writeStream.format("parquet").option("path", alerts_path)
+        reading_feed(spark, feed_dir, files_per_batch=files_per_batch).writeStream
+        .foreachBatch(log_batch(log_path, buckets))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(alerts_path).select(*ALERT_COLUMNS)
+    return silver_table(spark, log_path)
 
 
-GOLD_STREAM_COLUMNS = (
-    "patient_id", *[f"avg_{v}" for v in VITALS], "max_risk_score", "avg_risk_score", "vital_count",
-)
+def _derived(spark: SparkSession, log_path: str, target: str, checkpoint: str, buckets: int,
+             derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Derive rows again for each bucket that has new readings; return every bucket's newest rows.
 
+    `derive` turns silver readings into rows with a patient_id, each of which depends on that patient's readings only.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        touched = f"{target}/touched/batch={batch_id}"
+        batch.select("bucket").distinct().coalesce(1).write.mode("overwrite").parquet(touched)
+        numbers = [r["bucket"] for r in session.read.parquet(touched).collect()]  # one per bucket at most
+        rows = derive(silver_table(session, log_path, numbers)).withColumn("bucket", _bucket(buckets))
+        rows.write.mode("overwrite").parquet(f"{target}/rows/batch={batch_id}")
+
+    if has_data(spark, log_path):
+        query = (
+            spark.readStream.schema(LOG_SCHEMA).parquet(log_path).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    if not path_exists(spark, f"{target}/rows"):
+        return derive(silver_table(spark, log_path, []))
+    newest = spark.read.parquet(f"{target}/touched").groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{target}/rows").join(F.broadcast(newest), ["bucket", "batch"]).drop("bucket", "batch")
 
-def running_patient_vitals(readings: DataFrame) -> DataFrame:
-    """Per-patient running sums of fixed-point units, counts and the risk maximum."""
-    return readings.groupBy("patient_id").agg(
-        *[F.sum(to_units(v, 2)).alias(f"u_{v}") for v in VITALS],
-        F.sum(to_units("risk_score", 2)).alias("u_risk"),
-        F.max("risk_score").alias("max_risk_score"),
-        F.count(F.lit(1)).alias("vital_count"),
-    )
 
+def run_alerts(spark: SparkSession, log_path: str, target: str, checkpoint: str, buckets: int = BUCKETS,
+               thresholds: AlertThresholds = AlertThresholds()) -> DataFrame:
+    """Bring the alerts up to date: one row per silver reading that breaches a threshold.
 
-def publish_gold(gold_path: str):
-    """foreachBatch writer: turn running sums into rounded means and replace the table."""
-    def write(state: DataFrame, batch_id: int) -> None:
-        out = state.select(
-            "patient_id",
-            *[mean_half_up_parts(F.col(f"u_{v}"), F.col("vital_count"), VITAL_DECIMALS[v], 2)
-              .alias(f"avg_{v}") for v in VITALS],
-            "max_risk_score",
-            mean_half_up_parts(F.col("u_risk"), F.col("vital_count"), 2, 2).alias("avg_risk_score"),
-            F.col("vital_count").cast("bigint"),
-        )
-        out.write.mode("overwrite").parquet(gold_path)
+    `buckets` is the number that the readings were logged with.
+    """
+    def alerts(silver: DataFrame) -> DataFrame:
+        return silver.where(alert_flag(thresholds)).withColumn("reasons", alert_reasons(thresholds)).select(*ALERT_COLUMNS)
 
-    return write
+    return _derived(spark, log_path, target, checkpoint, buckets, alerts).select(*ALERT_COLUMNS)
 
 
-def run_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str) -> DataFrame:
-    """Fold newly refined readings into the per-patient table; return the table."""
-    sums = running_patient_vitals(silver_stream(spark, silver_path))
-    query = (
-        sums.writeStream.outputMode("complete").foreachBatch(publish_gold(gold_path))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(gold_path).select(*GOLD_STREAM_COLUMNS)
+def run_gold(spark: SparkSession, log_path: str, target: str, checkpoint: str, buckets: int = BUCKETS) -> DataFrame:
+    """Bring the per-patient vital averages and risk figures up to date (`buckets` as for `run_alerts`)."""
+    return _derived(spark, log_path, target, checkpoint, buckets, summary.patient_vitals).select(*GOLD_STREAM_COLUMNS)
