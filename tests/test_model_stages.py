@@ -3,7 +3,7 @@
 import json
 
 from wardflow.functions import offline_models
-from wardflow.operators import inference
+from wardflow.operators import imaging, inference
 from wardflow.operators.models import ModelSpec
 from wardflow.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def test_image_embedding_marks_missing_and_unreadable(spark, data_root, tmp_path
     some = studies.filter("image_file IS NOT NULL").select("image_file").first().image_file
     # A made-up image file for the test, so one study is readable.
     (tmp_path / some).write_bytes(bytes(range(256)) * 4)
-    rows = inference.image_embedding(studies, str(tmp_path)).collect()
+    rows = inference.image_embedding(studies, imaging.image_folder(spark, str(tmp_path))).collect()
     assert len(rows) == studies.select("sop_instance_uid").distinct().count()
     by_status = {r.status for r in rows}
     assert "ok" in by_status and "error" in by_status

@@ -33,19 +33,15 @@ def hashed_text_encoder(dim: int = 128, max_tokens: int = 256):
     return lambda: encode
 
 
-def file_byte_encoder(dim: int = 128):
-    """An image file to a unit vector of its byte histogram folded into `dim` bins."""
-
-    def encode(path: str) -> list[float]:
-        with open(path, "rb") as fh:
-            data = fh.read()
-        if not data:
-            raise ValueError(f"empty file {path}")
-        vec = [0.0] * dim
-        for b in data:
-            vec[b % dim] += 1.0
-        norm = math.sqrt(sum(v * v for v in vec))
-        return [v / norm for v in vec]
+def byte_histogram_encoder(dim: int = 128):
+    """An image file's bytes to a unit vector of their histogram folded into `dim` bins."""
+    import numpy as np
+
+    def encode(content: bytes) -> list[float]:
+        if not content:
+            raise ValueError("empty file")
+        counts = np.bincount(np.frombuffer(content, dtype=np.uint8) % dim, minlength=dim).astype(float)
+        return (counts / np.linalg.norm(counts)).tolist()
 
     return lambda: encode
 

@@ -22,7 +22,7 @@ FILTERED = "[Content filtered]"
 
 NOTE_SECTIONS = ModelSpec("note_sections", offline_models.note_sections())
 TEXT_ENCODER = ModelSpec("hashed_text_128", offline_models.hashed_text_encoder(128, 256))
-IMAGE_ENCODER = ModelSpec("byte_histogram_128", offline_models.file_byte_encoder(128))
+IMAGE_ENCODER = ModelSpec("byte_histogram_128", offline_models.byte_histogram_encoder(128))
 NOTE_WRITER = ModelSpec(
     "template_note_writer", offline_models.template_note_writer(),
     {"max_tokens": 1500, "temperature": 0.3},
@@ -70,24 +70,24 @@ def text_embedding(candidates: DataFrame, spec: ModelSpec = TEXT_ENCODER) -> Dat
     )
 
 
-def image_embedding(studies: DataFrame, image_root: str, spec: ModelSpec = IMAGE_ENCODER) -> DataFrame:
-    """One vector per distinct study uid from its image file under `image_root`."""
-    root = image_root.rstrip("/")
+def image_embedding(studies: DataFrame, images: DataFrame, spec: ModelSpec = IMAGE_ENCODER) -> DataFrame:
+    """One vector per distinct study uid from the bytes of its image file.
 
+    `images` holds one row per file: image_file and content.
+    """
     def call(model, settings, row):
         file = none_if_missing(row["image_file"])
-        out = {"sop_instance_uid": row["sop_instance_uid"], "image_file": file,
-               "model_version": spec.name, "embedding": None, "status": "missing", "error": None}
-        if file is None:
-            return out
-        vec, err = guarded(_vector, model, f"{root}/{file}")
-        out.update(embedding=vec,
-                   status="error" if err else "ok", error=err)
-        return out
+        vec, err, status = None, None, "missing"
+        if file is not None:
+            content = none_if_missing(row["content"])
+            vec, err = (None, "file not found") if content is None else guarded(_vector, model, bytes(content))
+            status = "error" if err else "ok"
+        return {"sop_instance_uid": row["sop_instance_uid"], "image_file": file,
+                "model_version": spec.name, "embedding": vec, "status": status, "error": err}
 
     distinct = studies.groupBy("sop_instance_uid").agg(F.min("image_file").alias("image_file"))
     return map_model(
-        distinct, spec, call,
+        distinct.join(images.select("image_file", "content"), "image_file", "left"), spec, call,
         "sop_instance_uid string, image_file string, model_version string, "
         "embedding array<float>, status string, error string",
     )

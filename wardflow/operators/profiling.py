@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,3 +106,20 @@ def describe_table(name: str, df: DataFrame) -> DataFrame:
 def profile_union(profile, tables: dict[str, DataFrame]) -> DataFrame:
     """Apply a per-table profile to several tables and stack the results."""
     return reduce(DataFrame.unionByName, [profile(n, df) for n, df in tables.items()])
+
+
+def control_totals(df: DataFrame) -> DataFrame:
+    """Per column: the table's rows, the column's nulls, and the sum of its numbers or the characters of its texts."""
+    def total(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            return F.coalesce(F.sum(F.char_length(value)), F.lit(0)).cast("double")
+        if isinstance(field.dataType, T.NumericType):
+            return F.coalesce(F.sum(F.when(~F.isnan(value.cast("double")), value)), F.lit(0)).cast("double")
+        return F.lit(None).cast("double")
+
+    figures = [F.struct(
+        F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col(f"`{f.name}`").isNull()).alias("null_count"), total(f).alias("control_total"),
+    ) for f in df.schema.fields]
+    return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

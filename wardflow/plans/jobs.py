@@ -20,8 +20,8 @@ from wardflow.operators import (
 )
 from wardflow.operators import priors as prior_ops
 from wardflow.plans import registry
-from wardflow.plans.warehouse import Warehouse, path_exists, session_warehouse
-from wardflow.sources.tables import CLINICAL_SOURCES, read_table
+from wardflow.plans.warehouse import Warehouse, session_warehouse
+from wardflow.sources.tables import CLINICAL_SOURCES, read_export, read_table
 from wardflow.streaming import vitals as vitals_stream
 
 # Table names of each source in the bronze and silver layers.
@@ -60,6 +60,20 @@ def bronze_ingest(spark: SparkSession, source_dir: str, wh: Warehouse | None = N
     )
 
 
+def load_exports(spark: SparkSession, exports: dict[str, str], wh: Warehouse) -> DataFrame:
+    """Load the CSV export at each source's path into bronze; control totals per source and column.
+
+    Every header is checked before anything is written.
+    """
+    sources = {name: read_export(spark, path, name) for name, path in exports.items()}
+    parts = []
+    for name, rows in sources.items():
+        stored = wh.write(refine.stamp(rows), "bronze", LAYER_TABLE[name])
+        totals = profiling.control_totals(stored.drop("processed_at"))
+        parts.append(totals.select(F.lit(name).alias("table_name"), *totals.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, columns and column names of every bronze table."""
     wh = session_warehouse(spark, source_dir)
@@ -383,11 +397,11 @@ def text_embedding(spark: SparkSession, source_dir: str,
     return session_warehouse(spark, source_dir).write(out, "results", "candidate_vectors")
 
 
-def image_embedding(spark: SparkSession, source_dir: str, image_root: str | None = None,
+def image_embedding(spark: SparkSession, source_dir: str,
                     spec: inference.ModelSpec = inference.IMAGE_ENCODER) -> DataFrame:
-    """Encode each study's image file (under `image_root`, by default `<source_dir>/images`)."""
-    root = image_root or f"{source_dir.rstrip('/')}/images"
-    out = inference.image_embedding(_src(spark, source_dir, "imaging_studies"), root, spec)
+    """Encode each study's image file."""
+    out = inference.image_embedding(
+        _src(spark, source_dir, "imaging_studies"), _src(spark, source_dir, "study_images"), spec)
     return session_warehouse(spark, source_dir).write(out, "results", "image_vectors")
 
 
@@ -574,25 +588,19 @@ def model_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("model_category", "metric_name", "metric_value", "version", "alias")
 
 
-def image_preprocess(spark: SparkSession, source_dir: str, image_root: str | None = None) -> DataFrame:
-    """Tensors of the study images found under `image_root` (default `<source_dir>/images`)."""
-    root = image_root or f"{source_dir.rstrip('/')}/images"
-    studies = _src(spark, source_dir, "imaging_studies")
-    if not path_exists(spark, root):
-        return spark.createDataFrame(
-            [], "sop_instance_uid string, image_file string, height int, width int, tensor array<float>"
-        )
-    return imaging.preprocess_studies(spark, studies, root)
+def image_preprocess(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tensors of the studies' images."""
+    return imaging.preprocess_studies(_src(spark, source_dir, "imaging_studies"), _src(spark, source_dir, "study_images"))
 
 
 IMAGE_READER = inference.ModelSpec("image_statistics", offline_models.image_statistics_reader())
 
 
-def image_findings(spark: SparkSession, source_dir: str, image_root: str | None = None,
+def image_findings(spark: SparkSession, source_dir: str,
                    spec: inference.ModelSpec = IMAGE_READER) -> DataFrame:
     """Findings, box and confidence per decodable study image, with the patient's clinical context."""
     wh = session_warehouse(spark, source_dir)
-    tensors = image_preprocess(spark, source_dir, image_root)
+    tensors = image_preprocess(spark, source_dir)
     studies = _src(spark, source_dir, "imaging_studies")
     meta = studies.groupBy("sop_instance_uid").agg(
         F.min("patient_id").alias("patient_id"), F.min("modality").alias("modality")

@@ -8,6 +8,7 @@ so a changed feed fails loudly at ingest instead of corrupting later layers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, D, I, L = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType()
@@ -44,6 +45,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("referring_physician", S), ("study_description", S), ("finding_labels", S),
         ("sop_instance_uid", S),
     ),
+    "study_images": _schema(("image_file", S), ("content", T.BinaryType())),
     "image_embeddings": _schema(("sop_instance_uid", S), ("model_version", S), ("embedding", VEC)),
     "diagnosis_candidates": _schema(("candidate_id", L), ("diagnosis", S), ("embedding", VEC)),
     "soap_notes": _schema(
@@ -68,6 +70,31 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+_ADMISSION = (("Name", S), ("Age", I), ("Gender", S), ("Blood Type", S), ("Medical Condition", S))
+_STAY = (("Doctor", S), ("Hospital", S), ("Insurance Provider", S), ("Billing Amount", D), ("Room Number", I),
+         ("Admission Type", S))
+_RESULT = (("Medication", S), ("Test Results", S))
+
+# Published reference sets, read from CSV files.
+REFERENCE_LAYOUTS: dict[str, T.StructType] = {
+    "treatment_claims": _schema(
+        ("YM", S), ("SICK_SYM1", S), ("SICK_SYM2", S), ("OPRTN_CD", S), ("MDCN_CD", S), ("MDCN_QTY", D),
+        ("MDCN_DD_CNT", I),
+    ),
+    # Admission and discharge dates as text in the synthetic set, as dates in the other.
+    "synthetic_admissions": _schema(
+        *_ADMISSION, ("Date of Admission", S), *_STAY, ("Discharge Date", S), *_RESULT),
+    "admissions": _schema(*_ADMISSION, ("Date of Admission", DATE), *_STAY, ("Discharge Date", DATE), *_RESULT),
+    "image_tags": _schema(
+        ("StudyInstanceUID", S), ("SeriesInstanceUID", S), ("SOPInstanceUID", S), ("PatientID", S), ("Modality", S),
+        ("BodyPartExamined", S), ("StudyDate", S), ("StudyDescription", S), ("ImagePositionPatient", S),
+        ("PixelSpacing", S), ("WindowCenter", D), ("WindowWidth", D), ("Rows", I), ("Columns", I),
+    ),
+    "embolism_labels": _schema(("StudyInstanceUID", S), *[(label, I) for label in (
+        "negative_exam_for_pe", "indeterminate", "chronic_pe", "acute_and_chronic_pe", "central_pe", "leftsided_pe",
+        "rightsided_pe", "rv_lv_ratio_gte_1", "rv_lv_ratio_lt_1")]),
+}
+
 CLINICAL_SOURCES = ("vital_readings", "history_records", "dispatches", "imaging_studies")
 
 
@@ -131,8 +158,6 @@ def layout_scan_summary(name: str, df: DataFrame, corrupt_column: str = "_corrup
     Every declared column is referenced, so the reader parses whole lines (a
     pruned read would skip the fields that fail to parse).
     """
-    from pyspark.sql import functions as F
-
     fields = F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns if c != corrupt_column])
     parsed_fields = F.size(F.array_compact(fields))
     corrupt = F.col(corrupt_column).isNotNull() & (parsed_fields >= 0)
@@ -145,15 +170,26 @@ def layout_scan_summary(name: str, df: DataFrame, corrupt_column: str = "_corrup
              F.lit(len(df.columns) - 1).cast("int").alias("column_count"))
 
 
-def csv_ingest(spark: SparkSession, csv_path: str, name: str, target: str) -> DataFrame:
-    """Load a source CSV export (header, UTF-8 with or without BOM, quoted commas) under its
-    declared layout, stamp it, and replace the Parquet table at `target`; returns the stored table.
+# Stands for an unquoted empty field while reading, so that a quoted one stays an empty text.
+_NO_VALUE = "\u0001"
+EXPORT_FORMAT = {
+    "header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8", "nullValue": _NO_VALUE, "mode": "FAILFAST",
+    "maxCharsPerColumn": "-1",
+}
 
-    Lines that do not fit the layout keep their raw text in `_corrupt_record`.
-    """
-    from pyspark.sql import functions as F
 
-    df = read_declared_csv(spark, csv_path, SCHEMAS[name])
-    stamped = df.withColumn("processed_at", F.current_timestamp())
-    stamped.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a source's CSV export under its declared names and types, its columns in any order.
+
+    Columns are matched by the header, which must be the same in all files of one export and hold every declared
+    column. Quoted fields may hold line breaks, so one file is read by one task: export large tables as many files.
+    """
+    declared = SCHEMAS[name]
+    header = spark.read.options(**EXPORT_FORMAT).csv(path).columns
+    missing = [f.name for f in declared.fields if f.name not in header]
+    if missing:
+        raise SchemaMismatch(f"{name}: the header lacks {', '.join(missing)}")
+    as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+    # Without enforceSchema, Spark refuses a file whose header differs instead of misreading its columns.
+    rows = spark.read.schema(as_text).options(**EXPORT_FORMAT, enforceSchema="false").csv(path)
+    return rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in declared.fields])
