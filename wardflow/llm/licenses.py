@@ -1,10 +1,8 @@
 """License notices in texts.
 
-A text is cut into windows: each sentence or line is one, and long ones give overlapping windows of twelve words.
-MinHash values over the five-word shingles of a window retrieve the notice templates that share a value; one value
-makes a band, so with `BANDS` bands a window whose shingles agree with a template's window by a share s is retrieved
-with probability 1 - (1 - s) ** BANDS (0.98 for s = 0.5, certain for s = 1). A retrieved template counts only if the
-text really holds enough of its shingles.
+All runs of five words (shingles) of a whole text, across sentences and line breaks, are looked up among the shingles of
+the notices. Any text that holds enough of a notice shares a shingle with it, so the lookup misses none, however short
+the notice or long the text around it. The texts that share one are compared with each notice.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.columns import let
 
-SHINGLE, WINDOW, STRIDE, BANDS = 5, 12, 6, 6
+SHINGLE = 5
 
 NOTICES = {
     "MIT": "Released under the MIT License.",
@@ -37,42 +35,16 @@ NOTICES = {
 }
 
 
-def _tokens(text: Column) -> Column:
-    """Lower-case words: runs of ASCII letters and digits and of all characters beyond ASCII."""
-    return F.array_remove(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7F]+"), "")
+def _shingles(text: Column) -> Column:
+    """Hashes of all runs of five words, none for fewer words.
 
-
-def _shingles(tokens: Column) -> Column:
-    """Distinct five-word shingles; none for fewer words."""
+    Words are lower-case runs of ASCII letters and digits and of all characters beyond ASCII.
+    """
     def cut(w: Column) -> Column:
-        count = F.size(w) - (SHINGLE - 1)
-        return F.when(count < 1, F.array().cast("array<string>")).otherwise(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.array_join(F.slice(w, i, SHINGLE), " "))))
-
-    return let(tokens, cut)
-
+        return F.when(F.size(w) < SHINGLE, F.array().cast("array<bigint>")).otherwise(F.transform(
+            F.sequence(F.lit(1), F.size(w) - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice(w, i, SHINGLE))))
 
-def _keys(rows: DataFrame, text: str, stride: int) -> DataFrame:
-    """`rows` once for each band of each window of `text`, with the band's key in place of the text."""
-    others = [c for c in rows.columns if c != text]
-    tokens = rows.select(*others, F.explode(F.split(text, r"[.!?]+\s+|\n+")).alias("s")).select(
-        *others, _tokens(F.col("s")).alias("w"))
-    last = F.greatest(F.size("w") - WINDOW, F.lit(0))
-    starts = F.when(F.size("w") >= SHINGLE, F.array_union(F.sequence(F.lit(0), last, F.lit(stride)), F.array(last)))
-    hashes = lambda w, at: F.transform(
-        F.sequence(at + 1, F.least(at + WINDOW, F.size(w)) - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice(w, i, SHINGLE)))
-
-    def bands(hashes: Column) -> Column:
-        """Keys of the least and the greatest shingle under each of half as many orders; a mask makes an order."""
-        ends = []
-        for b in range(BANDS // 2):
-            mask = F.lit(((b * 0x9E3779B97F4A7C15) & ((1 << 64) - 1)) - (1 << 63))
-            order = F.transform(hashes, lambda x: x.bitwiseXOR(mask)) if b else hashes
-            ends += [F.xxhash64(F.array_min(order), F.lit(2 * b)), F.xxhash64(F.array_max(order), F.lit(2 * b + 1))]
-        return F.array(*ends)
-
-    windows = tokens.select(*others, "w", F.explode(starts).alias("at"))
-    return windows.select(*others, F.explode(let(hashes(F.col("w"), F.col("at")), bands)).alias("key"))
+    return let(F.array_remove(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7F]+"), ""), cut)
 
 
 def find(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = 0.8) -> DataFrame:
@@ -82,17 +54,19 @@ def find(docs: DataFrame, notices: dict[str, str] | None = None, containment: fl
     rows give equal results. Other columns of `docs` are ignored. Notices need at least five words.
     """
     notices = NOTICES if notices is None else notices
-    spark = docs.sparkSession
-    templates = spark.createDataFrame(list(notices.items()), "license string, notice string")
-    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    # Few and short: the table of template keys grows with the notices, not with the texts.
-    lookup = _keys(templates, "notice", 1).distinct()
-    seen = _keys(rows, "text", STRIDE).join(F.broadcast(lookup), "key").select("doc_id", "license").distinct()
-    parts = templates.select("license", _shingles(_tokens(F.col("notice"))).alias("parts"))
-    wanted = seen.join(F.broadcast(parts), "license").groupBy(F.col("doc_id").alias("wanted_id")).agg(
-        F.collect_list(F.struct("license", "parts")).alias("wanted"))  # at most one entry a notice
-    held = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select(
-        "doc_id", let(_shingles(_tokens(F.col("text"))), lambda own: F.transform("wanted", lambda t: F.struct(
+    # Few and short: these grow with the notices, not with the texts.
+    templates = docs.sparkSession.createDataFrame(list(notices.items()), "license string, notice string").select(
+        "license", F.array_distinct(_shingles(F.col("notice"))).alias("parts")).where("size(parts) > 0").collect()
+    if not templates:
+        return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment")).where(F.lit(False))
+    known = sorted({h for t in templates for h in t["parts"]})
+    wanted = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.lit(t["parts"]).alias("parts")) for t in templates])
+
+    def compare(own: Column) -> Column:
+        shares = F.transform(wanted, lambda t: F.struct(
             t["license"].alias("license"),
-            (F.size(F.array_intersect(t["parts"], own)) / F.size(t["parts"])).alias("containment")))).alias("found"))
-    return held.select("doc_id", F.inline("found")).where(F.col("containment") >= containment)
+            (F.size(F.array_intersect(t["parts"], own)) / F.size(t["parts"])).alias("containment")))
+        return F.when(F.size(own) > 0, F.filter(shares, lambda s: s["containment"] >= containment))
+
+    shared = F.filter(_shingles(F.col("text").cast("string")), lambda h: h.isin(known))
+    return docs.select("doc_id", F.inline(let(shared, compare)))
