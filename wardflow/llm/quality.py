@@ -103,10 +103,8 @@ def cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01, error: f
     tests = tests.withColumn("lost", F.coalesce(F.lag("rejected").over(total.orderBy(F.desc("step"))), F.lit(0)))
     passes = F.when(F.col("lost") > risk * F.col("goods"), False).otherwise(
         _chance_at_most(F.col("lost"), F.col("goods"), F.lit(risk)) <= error / F.col("strata"))
-    return tests.crossJoin(strata).select("stratum", "step", passes.alias("passes")).groupBy("stratum").agg(
-        (F.greatest(F.coalesce(F.max(F.when(~F.col("passes"), F.col("step"))), F.lit(-1)),
-                    F.min("step")) + 1).alias("cutoff"),
-        F.max("passes").alias("any")).where("any").drop("any")
+    # What is lost shrinks from step to step, so all steps above one that passes pass too.
+    return tests.crossJoin(strata).where(passes).groupBy("stratum").agg((F.min("step") + 1).alias("cutoff"))
 
 
 def stratum(docs: DataFrame) -> Column:
