@@ -31,8 +31,13 @@ class CharacterClass:
 
 
 DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+# The first class that fits a string counts. Of random strings of 24 characters, 99 % reach the limits of base32 and of
+# letters of one case with digits.
 CLASSES = (
     CharacterClass("^[0-9A-Fa-f]+$", DIGITS + "abcdefABCDEF", 24, 3.2),
+    CharacterClass("^[2-7A-Z]+=*$", "234567=" + LETTERS.upper(), 24, 3.53),
+    CharacterClass("^[0-9A-Z]+$", DIGITS + LETTERS.upper(), 24, 3.6),
+    CharacterClass("^[0-9a-z]+$", DIGITS + LETTERS, 24, 3.6),
     CharacterClass("^[0-9A-Za-z+/_=-]+$", DIGITS + LETTERS + LETTERS.upper() + "+/_=-", 24, 4.1),
 )
 CANDIDATE = "(?<![0-9A-Za-z+/_=-])[0-9A-Za-z+/_=-]{24,}"
