@@ -7,6 +7,8 @@ the notice or long the text around it. The texts that share one are compared wit
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,50 @@ from wardflow.llm.columns import let
 
 SHINGLE = 5
 
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+_VERBS = ("released", "licensed", "distributed", "available", "published", "provided")
+
+
+def _wordings(*names: str) -> tuple[str, ...]:
+    """Phrases that put a work under a license of these names.
+
+    They have at most eight words, thus four shingles, so that a text with another version holds too few of them.
+    """
+    phrases = []
+    for name in names:
+        for lead in ("under the", "terms of the"):
+            words = re.findall("[0-9A-Za-z]+", f"{lead} {name}")
+            phrases += [" ".join(words[-8:])] if len(words) >= SHINGLE else [f"{verb} {lead} {name}" for verb in _VERBS]
+    return tuple(phrases)
+
+
+def _versions(name: str, *versions: str) -> tuple[str, ...]:
+    return _wordings(*[f"{name} {form}{v}" for v in versions for form in ("", "v", "v. ", "version ")])
+
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+# By license, one notice or several wordings of it.
+NOTICES: dict[str, str | tuple[str, ...]] = {
+    "MIT": _wordings("MIT License"),
+    "ISC": _wordings("ISC License"),
+    "Zlib": _wordings("zlib License"),
+    "Apache-2.0": _versions("Apache License", "2.0") + _wordings("Apache 2.0 License"),
+    "BSD-2-Clause": _wordings("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": _wordings("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "MPL-2.0": _versions("Mozilla Public License", "2.0"),
+    "EPL-2.0": _versions("Eclipse Public License", "2.0"),
+    "BSL-1.0": _versions("Boost Software License", "1.0"),
+    "GPL-2.0": _versions("GNU General Public License", "2"),
+    "GPL-3.0": _versions("GNU General Public License", "3"),
+    "LGPL-2.1": _versions("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _versions("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": _versions("GNU Affero General Public License", "3"),
+    "CC0-1.0": ("under CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
+    **{f"CC-{short}-{v}": (f"under CC {short} {v}", f"Creative Commons {name} {v}")
+       for short, name in _CREATIVE_COMMONS.items() for v in ("3.0", "4.0")},
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
@@ -29,9 +70,19 @@ NOTICES = {
         "the following conditions are met:"),
     "Apache-2.0-header": (
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    "GPL-header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation"),
+    "GPL-header": "terms of the GNU General Public License as published by the Free Software Foundation",
+    "LGPL-header": "terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL-header": "terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "ISC-text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "Unlicense-text": "This is free and unencumbered software released into the public domain.",
+    "BSL-text": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license"),
+    "Zlib-text": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software."),
 }
 
 
@@ -47,25 +98,29 @@ def _shingles(text: Column) -> Column:
     return let(F.array_remove(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7F]+"), ""), cut)
 
 
-def find(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = 0.8) -> DataFrame:
-    """One row for each notice that a text holds: doc_id, license, containment (share of the notice's shingles).
+def find(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None, containment: float = 0.8) -> DataFrame:
+    """One row for each notice that a text holds: doc_id, license, containment (share of the notice's shingles,
+    the greatest if it has several wordings).
 
     Null, empty and notice-free texts give no row. Rows with equal or null doc_ids are looked at one by one, so equal
     rows give equal results. Other columns of `docs` are ignored. Notices need at least five words.
     """
     notices = NOTICES if notices is None else notices
     # Few and short: these grow with the notices, not with the texts.
-    templates = docs.sparkSession.createDataFrame(list(notices.items()), "license string, notice string").select(
-        "license", F.array_distinct(_shingles(F.col("notice"))).alias("parts")).where("size(parts) > 0").collect()
+    wordings = [(name, w) for name, given in notices.items() for w in ((given,) if isinstance(given, str) else given)]
+    templates = docs.sparkSession.createDataFrame(wordings, "license string, notice string").select(
+        "license", F.array_distinct(_shingles(F.col("notice"))).alias("parts")).where("size(parts) > 0").groupBy(
+        "license").agg(F.collect_set("parts").alias("wordings")).collect()
     if not templates:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment")).where(F.lit(False))
-    known = sorted({h for t in templates for h in t["parts"]})
-    wanted = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.lit(t["parts"]).alias("parts")) for t in templates])
+    known = sorted({h for t in templates for parts in t["wordings"] for h in parts})
+    wanted = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.lit(t["wordings"]).alias("wordings")) for t in templates])
 
     def compare(own: Column) -> Column:
         shares = F.transform(wanted, lambda t: F.struct(
             t["license"].alias("license"),
-            (F.size(F.array_intersect(t["parts"], own)) / F.size(t["parts"])).alias("containment")))
+            F.array_max(F.transform(t["wordings"], lambda parts: F.size(F.array_intersect(parts, own)) / F.size(parts))).alias(
+                "containment")))
         return F.when(F.size(own) > 0, F.filter(shares, lambda s: s["containment"] >= containment))
 
     shared = F.filter(_shingles(F.col("text").cast("string")), lambda h: h.isin(known))
