@@ -37,8 +37,8 @@ _DIGITS = frozenset("0123456789")
 
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for kind, patterns in {"@": "@", "+": "+", "digit": "0123456789", "scheme": _SCHEMES, "iban": ("IBAN",),
-                           "account": [v for c in _ACCOUNT_CUES for v in {c, c.upper(), c.capitalize()}]}.items():
+    for kind, patterns in {"@": "@", "+": "+", "digit": "0123456789", "scheme": _SCHEMES, "iban": ("iban",),
+                           "account": _ACCOUNT_CUES}.items():
         for pattern in patterns:
             found.add_word(pattern, (kind, len(pattern)))
     found.make_automaton()
@@ -73,7 +73,8 @@ def find_spans(text: str | None) -> list[Span]:
         if valid:
             out.append((start, KINDS.index(kind), end))
 
-    for last, (anchor, size) in _ANCHORS.iter(text):
+    # Anchors count in any case. Only the dotted capital I would become two characters and move all that follow.
+    for last, (anchor, size) in _ANCHORS.iter(text.replace("\u0130", "i").lower()):
         at = last + 1 - size
         if anchor == "digit":
             if at >= ends["ip"] and at >= run:
