@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by inner product, with a forest of random-projection trees.
 
-Trees are grown on a bounded sample and then hold every vector in their leaves. An inner split is the hyperplane
-between two random vectors of the node, moved to its sample's median. A query keeps one priority queue over all trees:
-the branch whose worst margin so far is best is opened next, until enough leaves are reached. All vectors in those
-leaves are then ranked by their exact inner product. To make inner products agree with distances, vectors get one more
-component that brings all to the same length.
+Trees are grown on a bounded sample and then hold every vector in their leaves; their depth follows the size of the
+table. An inner split is a random hyperplane through the median of the node's sample. A query keeps one priority queue
+over all trees: the branch that most likely holds a near vector is opened next. How many leaves a query opens is
+measured, not guessed: the true neighbours of a few trial queries, found by comparing those with the whole table, must
+lie in the opened leaves to the wanted share. Clustered vectors need few leaves, vectors without structure many. The
+vectors in opened leaves are ranked by their exact inner product. To make inner products agree with distances, stored
+vectors get one more component that brings all to the same length.
 """
 
 from __future__ import annotations
@@ -18,35 +20,38 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.vectors import finite, matrix, usual_length
+
 SAMPLE = 20_000  # vectors that the trees are grown on at most
 TREES = 8
-LEAF = 64  # sample vectors that a leaf holds at least
-VISIT, MORE = 0.9, 8  # leaves that a query opens: a share of one tree's leaves and a fixed number
-BLOCK = 100_000  # vectors of one leaf compared in one task at most
+LEAF = 64  # vectors that a leaf holds, as long as it gets LEAST of the sample
+LEAST = 8
+TRIALS = 128  # queries that the number of opened leaves is measured on
+RECALL = 0.95  # share of the trial queries' neighbours that must lie in opened leaves
+PART = 25_000  # entries of the index that one task holds in memory, and query rows that it gets for them at most
 
 
 class Forest:
     """Complete binary trees of hyperplanes; node i's children are 2i + 1 and 2i + 2."""
 
-    def __init__(self, sample: np.ndarray, trees: int = TREES, leaf: int = LEAF, seed: int = 1):
+    def __init__(self, sample: np.ndarray, depth: int, trees: int = TREES, seed: int = 1):
         random = np.random.default_rng(seed)
-        self.longest = float(np.sqrt((sample ** 2).sum(1).max())) if len(sample) else 1.0
-        points = self.lift(sample)
-        self.depth = max(0, int(math.log2(max(1, len(sample)) / leaf))) if len(sample) > leaf else 0
-        inner = 2 ** self.depth - 1
-        self.normals = np.zeros((trees, inner, sample.shape[1] + 1), dtype=np.float32)
-        self.offsets = np.zeros((trees, inner), dtype=np.float32)
+        self.longest = float(np.sqrt((sample ** 2).sum(1).max()))
+        points, self.depth, inner = self.lift(sample), depth, 2 ** depth - 1
+        self.normals = random.normal(size=(trees, inner, points.shape[1])).astype(np.float32)
+        self.normals /= np.linalg.norm(self.normals, axis=2, keepdims=True)
+        self.middles = np.zeros((trees, inner), dtype=np.float32)
+        self.spreads = np.ones((trees, inner), dtype=np.float32)
         for t in range(trees):
             members = {0: np.arange(len(points))}
             for node in range(inner):
                 own = members.pop(node)
-                a, b = points[random.choice(own, 2, replace=len(own) < 2)] if len(own) else np.zeros((2, points.shape[1]))
-                normal = a - b if (a != b).any() else random.normal(size=points.shape[1])
-                normal = normal / np.linalg.norm(normal)
-                side = points[own] @ normal
-                middle = np.median(side) if len(own) else 0.0
-                self.normals[t, node], self.offsets[t, node] = normal, middle
-                members[2 * node + 1], members[2 * node + 2] = own[side <= middle], own[side > middle]
+                side = points[own] @ self.normals[t, node]
+                if len(own):
+                    self.middles[t, node], self.spreads[t, node] = np.median(side), max(side.std(), 1e-6 * self.longest)
+                right = side > self.middles[t, node]
+                members[2 * node + 1], members[2 * node + 2] = own[~right], own[right]
+        self.near = 0.5  # cosine expected between a query and its neighbours
 
     def lift(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors with the component that brings them to the sample's greatest length (0 for longer ones)."""
@@ -56,97 +61,186 @@ class Forest:
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's leaf in each tree, as one number over all trees."""
         points, out = self.lift(vectors), []
-        for t, (normals, offsets) in enumerate(zip(self.normals, self.offsets)):
+        for t, (normals, middles) in enumerate(zip(self.normals, self.middles)):
             node = np.zeros(len(points), dtype=np.int64)
             for _ in range(self.depth):
-                node = 2 * node + 1 + ((points * normals[node]).sum(1) > offsets[node])
+                node = 2 * node + 1 + ((points * normals[node]).sum(1) > middles[node])
             out.append(node - (2 ** self.depth - 1) + t * 2 ** self.depth)
         return np.column_stack(out)
 
-    def search(self, vector: np.ndarray, visit: float = VISIT) -> list[int]:
-        """The leaves that a query opens, best first. A query has no extra component: only its direction counts."""
-        wanted, inner, size = math.ceil(visit * 2 ** self.depth) + MORE, 2 ** self.depth - 1, 2 ** self.depth
-        query = np.append(vector / np.linalg.norm(vector) * self.longest, 0.0)
-        margins = (self.normals @ query - self.offsets).tolist()
-        queue, found = [(-math.inf, t, 0) for t in range(len(margins))], []
+    def search(self, vector: np.ndarray, wanted: int) -> list[int]:
+        """The first `wanted` leaves to open, likeliest first. Only a query's direction counts."""
+        inner, size = 2 ** self.depth - 1, 2 ** self.depth
+        query = np.append(vector / np.linalg.norm(vector) * self.longest, 0.0).astype(np.float32)
+        # A neighbour's place along a normal scatters around the query's, drawn towards the centre.
+        lean = (self.near * (self.normals @ query) - self.middles) / (self.spreads * math.sqrt(1 - self.near ** 2))
+        left = np.logaddexp(0, 1.702 * lean).tolist()  # minus the logarithm of each side's probability
+        right = np.logaddexp(0, -1.702 * lean).tolist()
+        queue, found = [(0.0, t, 0) for t in range(len(left))], []
         while queue and len(found) < wanted:
-            worst, t, node = heapq.heappop(queue)
+            cost, t, node = heapq.heappop(queue)
             if node >= inner:
                 found.append(node - inner + t * size)
                 continue
-            margin = margins[t][node]
-            heapq.heappush(queue, (max(worst, margin), t, 2 * node + 1))
-            heapq.heappush(queue, (max(worst, -margin), t, 2 * node + 2))
+            heapq.heappush(queue, (cost + left[t][node], t, 2 * node + 1))
+            heapq.heappush(queue, (cost + right[t][node], t, 2 * node + 2))
         return found
 
 
-def usable(vector: str):
-    """Whether a vector can be compared: not null, some component not 0, none null, infinite or not a number."""
-    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-                      & F.exists(vector, lambda x: x != 0), F.lit(False))
+def best_of(scores: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's `keep` greatest scores; all that equal the last one stay."""
+    if scores.shape[1] <= keep:
+        return np.nonzero(np.isfinite(scores))
+    edge = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1:keep]
+    return np.nonzero((scores >= edge - 1e-9 * np.abs(edge)) & np.isfinite(scores))
+
 
+def measure(forest: Forest, classes: DataFrame, names: np.ndarray, trials: np.ndarray, k: int) -> int:
+    """How many leaves queries must open for `RECALL`; also tells the forest how near neighbours are.
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = SAMPLE) -> DataFrame:
+    The trial queries are compared with every stored vector; each task passes on the best k for each of them.
+    """
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = None
+        for b in batches:
+            points = matrix(b["embedding"])
+            if not len(points):
+                continue
+            scores = trials @ points.T
+            scores[names[:, None] == b["node"].to_numpy()] = -np.inf  # a trial query itself
+            row, column = best_of(scores, k)
+            sizes = np.linalg.norm(points, axis=1)
+            few, which = np.unique(column, return_inverse=True)
+            new = pd.DataFrame({"trial": row, "score": scores[row, column], "size": sizes[column],
+                                "leaves": list(forest.leaves(points[few])[which]) if len(few) else []})
+            best = pd.concat([best, new]).sort_values("score", ascending=False).groupby("trial").head(k)
+        if best is not None:
+            yield best
+
+    order = Window.partitionBy("trial").orderBy(F.desc("score"))
+    near = classes.select("node", "embedding").mapInPandas(scan, "trial long, score double, size double, leaves array<long>")
+    near = near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k).toPandas()
+    if near.empty:
+        return 1
+    cosines = near["score"] / near["size"] / np.linalg.norm(trials, axis=1)[near["trial"]]
+    forest.near = float(np.clip(cosines.mean(), 0.05, 0.99))
+    needed = []
+    for trial, rows in near.groupby("trial"):
+        place = {leaf: i for i, leaf in enumerate(forest.search(trials[trial], len(forest.normals) * 2 ** forest.depth), 1)}
+        needed += [min(place[leaf] for leaf in leaves) for leaves in rows["leaves"]]
+    return int(np.quantile(needed, RECALL, method="higher"))
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = SAMPLE, part: int = PART) -> DataFrame:
     """The `k` nearest found for each query: query_id, rank (from 1), vec_id, score (inner product in doubles).
 
     Both tables have vec_id and embedding; a query's own vec_id is no candidate. Nearest first, ties to smaller
-    vec_id. Vectors that can't be compared (see `usable`), whose vec_id is null, or whose length isn't the most common
-    one take no part. Repeated rows count once; other columns are ignored. Equal vectors are searched for and compared
-    once, and stand for their k + 1 smallest vec_ids, which are all that can be among the k nearest.
+    vec_id. Vectors that are null, empty or zero or hold null or non-finite components, whose vec_id is null, or whose
+    length isn't the most common one take no part. Repeated rows count once; other columns are ignored. Equal vectors
+    are searched for and compared once, and stand for their k + 1 smallest vec_ids, which are all that can be among the
+    k nearest.
     """
-    clean = lambda t: t.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable("embedding"))
-    sizes = clean(vectors).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if sizes is None:
-        return vectors.sparkSession.createDataFrame([], schema)
-    fits = F.size("embedding") == sizes["n"]
+    clean = lambda t: t.select("vec_id", "embedding").where(
+        F.col("vec_id").isNotNull() & finite("embedding") & F.exists("embedding", lambda x: x != 0))
+    length = usual_length(clean(vectors))
+    if length is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    fits = F.size("embedding") == length
     order = Window.partitionBy("embedding").orderBy("vec_id")
     classes = clean(vectors).where(fits).distinct().withColumn("nth", F.row_number().over(order)).where(
         F.col("nth") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn(
             "node", F.col("ids")[0]).checkpoint()
     count = classes.count()
-    draw = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1_000_000)) < min(1.0, sample / count) * 1_000_000
-    picked = classes.where(draw).select("embedding").toPandas()["embedding"]
-    if not len(picked):
-        picked = classes.select("embedding").limit(1).toPandas()["embedding"]
-    forest = Forest(np.stack(picked.to_list()))
-    blocks = math.ceil(count / 2 ** forest.depth / BLOCK)
+    lot = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1 << 40))
+    chosen = classes if count <= sample else classes.where(lot < int(1.2 * sample / count * (1 << 40)))
+    drawn = chosen.orderBy(lot, "node").limit(sample).select("node", "embedding").toPandas()
+    picked = matrix(drawn["embedding"])
+    depth = max(0, int(math.log2(max(1, min(count / LEAF, len(picked) / LEAST)))))
+    forest = Forest(picked, depth)
+    opened = measure(forest, classes, drawn["node"].to_numpy()[:TRIALS], picked[:TRIALS], k)
+
+    asked = clean(queries).where(fits).distinct()
+    once = asked.groupBy("embedding").agg(F.min("vec_id").alias("query")).checkpoint()
+    total = TREES * 2 ** depth
+    # Leaves are dealt to parts of about `part` entries; leaves larger than that are split over several parts.
+    parts = math.ceil(TREES * count / part)
+    split, parts = math.ceil(parts / total), min(parts, total)
+    turns = math.ceil(max(1, once.count()) * min(1.0, opened / parts) / part)  # each part is held once for each turn of queries
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            leaves = forest.leaves(np.stack(b["embedding"].to_list())) if len(b) else np.zeros((0, 1), np.int64)
-            row = np.repeat(np.arange(len(b)), leaves.shape[1])
-            yield pd.DataFrame({"leaf": leaves.ravel(), "block": b["node"].to_numpy()[row] % blocks,
-                                "node": b["node"].to_numpy()[row], "embedding": b["embedding"].to_numpy()[row]})
+            for at in range(0, len(b), 2000):
+                some = b.iloc[at:at + 2000]
+                leaves = forest.leaves(matrix(some["embedding"]))
+                row = np.repeat(np.arange(len(some)), leaves.shape[1])
+                node = some["node"].to_numpy()[row]
+                held = pd.DataFrame({"part": leaves.ravel() % parts * split + node % split, "id": node, "asks": False,
+                                     "embedding": some["embedding"].to_numpy()[row], "leaves": list(leaves.reshape(-1, 1))})
+                for turn in range(turns):
+                    yield held.assign(turn=turn)
 
     def open_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = [(leaf, block, i, v) for i, v in zip(b["query"], b["embedding"]) for leaf in forest.search(v)
-                    for block in range(blocks)]
-            yield pd.DataFrame(rows, columns=["leaf", "block", "query", "embedding"])
-
-    def compare(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if held.empty or asked.empty:
+            for at in range(0, len(b), 200):
+                rows = []
+                for query, vector in zip(b["query"].iloc[at:at + 200], b["embedding"].iloc[at:at + 200]):
+                    leaves = np.array(forest.search(vector, opened))
+                    for p in np.unique(leaves % parts).tolist():
+                        rows += [(p * split + s, query, True, vector, leaves[leaves % parts == p], query % turns) for s in range(split)]
+                yield pd.DataFrame(rows, columns=["part", "id", "asks", "embedding", "leaves", "turn"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come sorted by part and turn, the stored vectors of each before its queries, which pass in batches."""
+        key, stored, leaves = None, [], None
+        for b in batches:
+            for now, rows in b.groupby(["part", "turn"]):
+                if now != key:
+                    key, stored, leaves = now, [], None
+                asks = rows["asks"].to_numpy()
+                if not asks.all():
+                    held = rows[~asks]
+                    stored.append((np.concatenate(held["leaves"].to_list()), held["id"].to_numpy(), matrix(held["embedding"], None)))
+                if asks.any() and stored:
+                    if leaves is None:
+                        own = np.concatenate([s[0] for s in stored])
+                        by = np.argsort(own, kind="stable")
+                        nodes, points = (np.concatenate([s[i] for s in stored])[by] for i in (1, 2))
+                        names, starts = np.unique(own[by], return_index=True)
+                        leaves = dict(zip(names.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(own)])))
+                        stored = [(own[:0], nodes[:0], points[:0])]
+                    for at in range(0, int(asks.sum()), 2000):
+                        yield rank(rows[asks].iloc[at:at + 2000], leaves, nodes, points)
+
+    def rank(asked: pd.DataFrame, leaves: dict, nodes: np.ndarray, points: np.ndarray) -> pd.DataFrame:
+        """The best k + 1 stored vectors in the leaves that each query opened."""
+        vectors, found = matrix(asked["embedding"]), []
+        wanted = np.concatenate(asked["leaves"].to_list())
+        row = np.repeat(np.arange(len(asked)), asked["leaves"].map(len))
+        by = np.argsort(wanted, kind="stable")
+        names, starts = np.unique(wanted[by], return_index=True)
+        for leaf, rows in zip(names.tolist(), np.split(row[by], starts[1:])):
+            lo, hi = leaves.get(leaf, (0, 0))
+            if hi > lo:
+                scores = vectors[rows] @ points[lo:hi].astype(np.float64).T
+                q, n = best_of(scores, k + 1)
+                found.append((rows[q], n + lo, scores[q, n]))
+        if not found:
             return pd.DataFrame({"query": [], "node": [], "score": []})
-        points = np.stack(held["embedding"].to_list()).astype(np.float64)
-        nodes, parts = held["node"].to_numpy(), []
-        keep = min(k + 1, len(nodes))
-        for at in range(0, len(asked), 256):
-            some = np.stack(asked["embedding"].iloc[at:at + 256].to_list()).astype(np.float64)
-            scores = some @ points.T
-            edge = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
-            row, column = np.nonzero(scores >= (edge - 1e-9 * np.abs(edge))[:, None])  # equal ones at the edge stay
-            parts.append(pd.DataFrame({"query": asked["query"].to_numpy()[at + row], "node": nodes[column],
-                                       "score": (some[row] * points[column]).sum(1)}))
-        return pd.concat(parts)
-
-    index = classes.select("node", "embedding").mapInPandas(
-        place, f"leaf long, block long, node long, embedding {classes.schema['embedding'].dataType.simpleString()}")
-    asked = clean(queries).where(fits).distinct()
-    once = asked.groupBy("embedding").agg(F.min("vec_id").alias("query")).checkpoint()
-    opened = once.mapInPandas(open_leaves, f"leaf long, block long, query long, embedding {once.schema['embedding'].dataType.simpleString()}")
-    found = index.groupBy("leaf", "block").cogroup(opened.groupBy("leaf", "block")).applyInPandas(
-        compare, "query long, node long, score double").distinct()
+        q, n, score = map(np.concatenate, zip(*found))
+        best = pd.DataFrame({"q": q, "n": n, "node": nodes[n], "score": score}).drop_duplicates(["q", "node"])
+        best = best.sort_values(["q", "score"], ascending=[True, False])
+        edge = best[best.groupby("q").cumcount() == k].set_index("q")["score"]
+        edge = best["q"].map(edge).fillna(-np.inf)
+        best = best[best["score"] >= edge - 1e-9 * edge.abs()]  # equal ones at the edge stay
+        exact = (vectors[best["q"]] * points[best["n"]].astype(np.float64)).sum(1)
+        return pd.DataFrame({"query": asked["id"].to_numpy()[best["q"]], "node": best["node"], "score": exact})
+
+    vector = classes.schema["embedding"].dataType.simpleString()
+    schema = f"part long, turn long, asks boolean, id long, embedding {vector}, leaves array<long>"
+    index = classes.select("node", "embedding").mapInPandas(place, schema)
+    fanned = once.mapInPandas(open_leaves, schema)
+    found = index.union(fanned).repartition("part", "turn").sortWithinPartitions("part", "turn", "asks").mapInPandas(
+        compare, "query long, node long, score double").dropDuplicates(["query", "node"])
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     top = found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
     # At most (k + 1) classes of k + 1 ids each.
