@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACES = r"\x20\x09-\x0D"
+NO_ID = -(1 << 63)  # stands for a null id inside Python tasks, where nulls would turn a batch's ids into fractions
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -16,6 +17,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def id_or_stand_in(name: str) -> Column:
+    """An id column as a Python task takes it: long, `NO_ID` for null."""
+    return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID)).alias(name)
+
+
+def id_or_null(name: str) -> Column:
+    """An id column from a Python task, null where `NO_ID` stood for null."""
+    return F.nullif(F.col(name), F.lit(NO_ID))
+
+
 def words(text: Column) -> Column:
     """Runs of characters other than space, tab, line feed, vertical tab, form feed and carriage return."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), "")

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.columns import id_or_null, id_or_stand_in
 from wardflow.llm.tokens import encoder, ids_crc32
 
 Pattern = tuple[dict[int, int], int]  # rests of each length in one window, number of such windows
@@ -139,7 +140,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0)
                                                   "place", "ids"])
 
     # Stored once: later steps must see the same places, also after an executor is lost.
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, _CUT).checkpoint()
+    pieces = docs.select(id_or_stand_in("doc_id"), F.col("text").cast("string")).mapInPandas(cut, _CUT).checkpoint()
     full = pieces.where(F.col("length") == window).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         ((F.col("task") + 1) * F.lit(_TASK_IDS) + F.col("place")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
@@ -163,4 +164,4 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0)
 
     rests = pieces.where(F.col("length") < window).join(earlier, ["length", "task"]).select(
         "doc_id", "start", "length", "doc_tokens", (F.col("place") + F.col("earlier")).alias("nth"), "ids")
-    return full.unionByName(rests.mapInPandas(place, full.schema))
+    return full.unionByName(rests.mapInPandas(place, full.schema)).withColumn("doc_id", id_or_null("doc_id"))

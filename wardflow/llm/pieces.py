@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.columns import id_or_null, id_or_stand_in
+
 MARKER = "\u2581"  # a space within a piece; as a character of a text it is written in bytes
 _WORD = re.compile(" *[^ ]+| +")
 _WORDS_KEPT = 1_000_000
@@ -174,10 +176,10 @@ class PieceCodec:
 _CODECS: dict[int, PieceCodec] = {}
 
 
-def encode(docs: DataFrame, pieces: list[str | None], scores: np.ndarray, ids: bool = True) -> DataFrame:
+def encode(docs: DataFrame, pieces: list[str | None], scores: np.ndarray) -> DataFrame:
     """Each text's pieces, one row per row of `docs`.
 
-    Returned: doc_id, ids (array of piece ids; left out unless `ids`), n_pieces, n_bytes (byte pieces among them),
+    Returned: doc_id, ids (array of piece ids), n_pieces, n_bytes (byte pieces among them),
     ids_crc32 (unsigned, over little-endian 32-bit ids), restored (whether decoding gives the text back). Null and empty
     texts have no pieces and are restored as empty. Repeated rows give equal results; other columns are ignored.
     """
@@ -191,14 +193,12 @@ def encode(docs: DataFrame, pieces: list[str | None], scores: np.ndarray, ids: b
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 found = codec.encode(part["text"].tolist())
-                out = pd.DataFrame({
-                    "doc_id": part["doc_id"].astype("Int64").to_numpy(), "n_pieces": [len(i) for i in found],
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].to_numpy(), "ids": found, "n_pieces": [len(i) for i in found],
                     "n_bytes": [int(((i >= fallback[0]) & (i <= fallback[-1])).sum()) if len(fallback) else 0 for i in found],
                     "ids_crc32": [zlib.crc32(i.tobytes()) for i in found],
                     "restored": [codec.decode(i) == (t or "") for t, i in zip(part["text"], found)]})
-                if ids:
-                    out.insert(1, "ids", found)
-                yield out
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        run, "doc_id long, " + "ids array<int>, " * ids + "n_pieces long, n_bytes long, ids_crc32 long, restored boolean")
+    return docs.select(id_or_stand_in("doc_id"), F.col("text").cast("string")).mapInPandas(
+        run, "doc_id long, ids array<int>, n_pieces long, n_bytes long, ids_crc32 long, restored boolean").withColumn(
+            "doc_id", id_or_null("doc_id"))

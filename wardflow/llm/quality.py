@@ -17,6 +17,7 @@ from wardflow.llm.columns import SPACES, let, words
 WINDOW = 8  # words in a passage
 STEPS = 20  # cutoffs for each unit of badness
 TOP = 10 * STEPS  # all larger badness counts as this
+FEW = 100_000  # cutoffs that are sent to every task at most
 
 # The share of each measure at which badness is 1.
 REFERENCE = {"symbols": 0.1, "dup_lines": 0.3, "repeat_words": 0.2, "capitals": 0.5}
@@ -125,8 +126,16 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` that `judge` keeps, with all their columns."""
+    """The rows of `docs` that `judge` keeps, with all their columns; repeated rows are kept or go together.
+
+    Only documents labelled good are measured to find the cutoffs. Those are few (each needs hundreds of labels), so
+    they are sent to the texts, unless a count shows that they aren't.
+    """
+    good = labels.where("quality = 1").select("doc_id")
+    measured = docs.select("doc_id", stratum(docs).alias("stratum"), "text").join(good, "doc_id", "left_semi").select(
+        "doc_id", "stratum", measures(F.col("text")).alias("m"))
+    limits = cutoffs(measured, labels).checkpoint()
     rows = docs.select(F.struct("*").alias("row"), stratum(docs).alias("stratum"), measures(F.col("text")).alias("m"))
-    limits = cutoffs(rows.select("row.doc_id", "stratum", "m"), labels)
     kept = ~fails_base(F.col("m")) & (badness(F.col("m")) < F.coalesce("cutoff", F.lit(TOP + 1)))
-    return rows.join(limits, "stratum", "left").where(kept).select("row.*")
+    few = limits.count() <= FEW
+    return rows.join(F.broadcast(limits) if few else limits, "stratum", "left").where(kept).select("row.*")

@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import (licenses, neighbours, packing, personal, pieces, quality, secrets, simhash, token_store,
-                          toxicity)
+from wardflow.llm import (byte_pairs, licenses, neighbours, packing, personal, pieces, quality, secrets, simhash,
+                          token_store, toxicity, vector_codes, whitening)
 from wardflow.llm.columns import join_spans
 from wardflow.llm.tokens import read_vocabulary
 from wardflow.session import shared_dir
@@ -53,8 +53,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document encoded with a piece vocabulary and decoded again: counts, checksum and whether it came back."""
-    return pieces.encode(table(spark, folder, "documents"), *pieces.read_pieces(), ids=False)
+    """Every document encoded with a piece vocabulary and decoded again: ids, counts, checksum and whether it came back."""
+    return pieces.encode(table(spark, folder, "documents"), *pieces.read_pieces())
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +82,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every vector whose id is divisible by 20."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four leading components of the distinct vectors' covariance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as an eight-part code, with its error and its label's."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
+
+
+def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to byte-level BPE ids and decoded again, as digests."""
+    return byte_pairs.digests(table(spark, folder, "documents"), byte_pairs.read_ranks())

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.columns import id_or_null, id_or_stand_in
 from wardflow.llm.components import components
 
 SHINGLE = 4
@@ -160,9 +161,10 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "print": prints.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, "doc_id long, print long")
+    rows = docs.select(id_or_stand_in("doc_id"), F.col("text").cast("string"))
+    return rows.mapInPandas(run, "doc_id long, print long").withColumn("doc_id", id_or_null("doc_id"))
 
 
 def groups(docs: DataFrame, shingle: int = SHINGLE, bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:

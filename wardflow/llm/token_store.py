@@ -22,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.columns import NO_ID, id_or_null, id_or_stand_in
 from wardflow.llm.tokens import encoder, ids_crc32
 
 MAGIC = b"IDSHARD1"
-NO_KEY = -(1 << 63)  # stands for a null doc_id
 
 _MANIFEST = "path string, task long, shard long, first_doc long, n_docs long, n_tokens long"
 
@@ -156,7 +156,7 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 2,
 
     Returns the manifest, one row per shard: path, task and shard (their order is the documents' order),
     first_doc, n_docs, n_tokens. Null and empty texts have `end_id` alone. Rows with a repeated doc_id are all
-    kept, in any order; those without a doc_id come first, as `NO_KEY`. No rows give no shards. `folder` must be
+    kept, in any order; those without a doc_id come first, as `NO_ID`. No rows give no shards. `folder` must be
     shared storage. Each attempt writes files of its own and only files in the manifest count, so lost and
     repeated tasks do no harm.
     """
@@ -190,7 +190,7 @@ def write_store(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 2,
         if keys:
             yield flush()
 
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("key"),
+    rows = docs.select(id_or_stand_in("doc_id").alias("key"),
                        F.col("text").cast("string").alias("text"))
     # Stored, so that reading the manifest again never writes shards again.
     return rows.repartitionByRange("key").sortWithinPartitions("key").mapInPandas(write, _MANIFEST).checkpoint()
@@ -210,10 +210,10 @@ def read_store(spark: SparkSession, manifest: DataFrame) -> DataFrame:
                     shard = Shard(source.read())
                 rows = []
                 for doc_id, ids in shard.documents():
-                    rows.append((None if doc_id == NO_KEY else doc_id, start, len(ids), ids_crc32(ids)))
+                    rows.append((doc_id, start, len(ids), ids_crc32(ids)))
                     start += len(ids)
-                out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
-                yield out.astype({"doc_id": "Int64"})
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     n = spark.sparkContext.defaultParallelism * 4
-    return shards.repartition(n, "path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return shards.repartition(n, "path").mapInPandas(
+        read, "doc_id long, start long, n_tokens long, ids_crc32 long").withColumn("doc_id", id_or_null("doc_id"))
