@@ -128,14 +128,11 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` that `judge` keeps, with all their columns; repeated rows are kept or go together.
 
-    Only documents labelled good are measured to find the cutoffs. Those are few (each needs hundreds of labels), so
-    they are sent to the texts, unless a count shows that they aren't.
+    Rows are stored with their measures, so that each text is measured once and none is shuffled. Cutoffs are few, since
+    each needs hundreds of labels, and are sent to the rows, unless a count shows that they aren't.
     """
-    good = labels.where("quality = 1").select("doc_id")
-    measured = docs.select("doc_id", stratum(docs).alias("stratum"), "text").join(good, "doc_id", "left_semi").select(
-        "doc_id", "stratum", measures(F.col("text")).alias("m"))
-    limits = cutoffs(measured, labels).checkpoint()
-    rows = docs.select(F.struct("*").alias("row"), stratum(docs).alias("stratum"), measures(F.col("text")).alias("m"))
+    rows = docs.select(F.struct("*").alias("row"), stratum(docs).alias("stratum"), measures(F.col("text")).alias("m")).checkpoint()
+    limits = cutoffs(rows.select("row.doc_id", "stratum", "m"), labels).checkpoint()
     kept = ~fails_base(F.col("m")) & (badness(F.col("m")) < F.coalesce("cutoff", F.lit(TOP + 1)))
     few = limits.count() <= FEW
     return rows.join(F.broadcast(limits) if few else limits, "stratum", "left").where(kept).select("row.*")
