@@ -1,12 +1,15 @@
 """License notices in texts.
 
-All runs of five words (shingles) of a whole text, across sentences and line breaks, are looked up among the shingles of
-the notices. Any text that holds enough of a notice shares a shingle with it, so the lookup misses none, however short
-the notice or long the text around it. The texts that share one are compared with each notice.
+Overlapping windows of a whole text's five-word shingles, across sentences and line breaks, retrieve the notices that
+look alike; then the share of a notice's shingles that the text really holds decides. Windows are compared by MinHash:
+in each band, shingles are put into another random order, and two windows collide if their first shingles agree, which
+happens as often as they share shingles. The number of bands follows from the least chance of a collision that is
+wanted. Notices shorter than a window are retrieved by windows of one shingle, which collide whenever they are equal.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,11 @@ from pyspark.sql import functions as F
 from wardflow.llm.columns import let
 
 SHINGLE = 5
+WINDOW, STRIDE = 8, 4  # shingles in a window, and from one window of a text to the next
+LONG = WINDOW + STRIDE  # a notice of so many shingles holds a whole window of the text, wherever that starts
+ALIKE = 0.6  # share of equal shingles (of all in either) from which windows must collide: 2 of 8 may be altered
+CERTAIN = 0.999  # chance that they do, at least
+BANDS = math.ceil(math.log(1 - CERTAIN) / math.log(1 - ALIKE))
 
 _VERBS = ("released", "licensed", "distributed", "available", "published", "provided")
 
@@ -98,6 +106,18 @@ def _shingles(text: Column) -> Column:
     return let(F.array_remove(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7F]+"), ""), cut)
 
 
+def _keys(shingles: Column, stride: int) -> Column:
+    """The MinHash value of each window of a text's shingles, in each band; none for less than a window."""
+    starts = F.sequence(F.lit(1), F.size(shingles) - (WINDOW - 1), F.lit(stride))
+
+    def band(b: int) -> Column:
+        return let(F.transform(shingles, lambda x: F.xxhash64(x, F.lit(b))),
+                   lambda mixed: F.transform(starts, lambda i: F.array_min(F.slice(mixed, i, WINDOW))))
+
+    return F.when(F.size(shingles) >= WINDOW, F.flatten(F.array(*map(band, range(BANDS))))).otherwise(
+        F.array().cast("array<bigint>"))
+
+
 def find(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None, containment: float = 0.8) -> DataFrame:
     """One row for each notice that a text holds: doc_id, license, containment (share of the notice's shingles,
     the greatest if it has several wordings).
@@ -109,19 +129,35 @@ def find(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = Non
     # Few and short: these grow with the notices, not with the texts.
     wordings = [(name, w) for name, given in notices.items() for w in ((given,) if isinstance(given, str) else given)]
     templates = docs.sparkSession.createDataFrame(wordings, "license string, notice string").select(
-        "license", F.array_distinct(_shingles(F.col("notice"))).alias("parts")).where("size(parts) > 0").groupBy(
-        "license").agg(F.collect_set("parts").alias("wordings")).collect()
+        "license", _shingles(F.col("notice")).alias("parts")).where("size(parts) > 0").select(
+        "license", F.array_distinct("parts").alias("parts"), F.size("parts").alias("n"), _keys(F.col("parts"), 1).alias("keys")).collect()
     if not templates:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment")).where(F.lit(False))
-    known = sorted({h for t in templates for parts in t["wordings"] for h in parts})
-    wanted = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.lit(t["wordings"]).alias("wordings")) for t in templates])
+    known = sorted({h for t in templates for h in t["parts"]})
+    windows = sorted({k for t in templates if t["n"] >= LONG for k in t["keys"]})
+    wanted = F.array(*[F.struct(
+        F.lit(t["license"]).alias("license"), F.lit(t["parts"]).alias("parts"),
+        F.lit(t["keys"] if t["n"] >= LONG else t["parts"]).alias("keys")) for t in templates])
 
     def compare(own: Column) -> Column:
-        shares = F.transform(wanted, lambda t: F.struct(
+        """Retrieved notices with their containment; `own` has the text's shingles and keys that occur in notices."""
+        retrieved = F.filter(wanted, lambda t: F.arrays_overlap(t["keys"], own["keys"]) | F.arrays_overlap(t["keys"], own["parts"]))
+        return F.filter(F.transform(retrieved, lambda t: F.struct(
             t["license"].alias("license"),
-            F.array_max(F.transform(t["wordings"], lambda parts: F.size(F.array_intersect(parts, own)) / F.size(parts))).alias(
-                "containment")))
-        return F.when(F.size(own) > 0, F.filter(shares, lambda s: s["containment"] >= containment))
-
-    shared = F.filter(_shingles(F.col("text").cast("string")), lambda h: h.isin(known))
-    return docs.select("doc_id", F.inline(let(shared, compare)))
+            (F.size(F.array_intersect(t["parts"], own["parts"])) / F.size(t["parts"])).alias("containment"))),
+            lambda s: s["containment"] >= containment)
+
+    def scan(shingles: Column) -> Column:
+        return F.struct(F.filter(shingles, lambda h: h.isin(known)).alias("parts"),
+                        (F.filter(_keys(shingles, STRIDE), lambda k: k.isin(windows)) if windows
+                         else F.array().cast("array<bigint>")).alias("keys"))
+
+    def best(found: Column) -> Column:
+        """For each license its wording with the greatest containment."""
+        greatest = lambda name: F.array_max(F.transform(F.filter(found, lambda s: s["license"] == name), lambda s: s["containment"]))
+        return F.transform(F.array_distinct(F.transform(found, lambda s: s["license"])), lambda name: F.struct(
+            name.alias("license"), greatest(name).alias("containment")))
+
+    own = let(_shingles(F.col("text").cast("string")), scan)
+    hits = let(own, lambda o: F.when((F.size(o["parts"]) > 0) | (F.size(o["keys"]) > 0), let(compare(o), best)))
+    return docs.select("doc_id", F.inline(hits))
