@@ -114,21 +114,14 @@ def computed_severity_index() -> Column:
     """0-100 severity from HR, SpO2, temperature and RR, rounded half up to 1 decimal.
 
     0.25*(HR-100) + 1.5*(95-SpO2) + 2*(temp-37.5) + 0.75*(RR-20), each term
-    floored at 0 and the total capped at 100. Computed in exact 1/400 units.
+    floored at 0 and the total capped at 100. Exact for vitals of up to six decimals: summed in quarters of a millionth.
     """
-    hr = to_units("heart_rate", 1)
-    sp = to_units("spo2", 1)
-    tp = to_units("temperature", 2)
-    rr = to_units("respiratory_rate", 1)
-    terms = [
-        10 * (hr - 1000),  # 0.25 * (HR - 100)
-        60 * (950 - sp),  # 1.5 * (95 - SpO2)
-        8 * (tp - 3750),  # 2 * (temperature - 37.5)
-        30 * (rr - 200),  # 0.75 * (RR - 20)
-    ]
+    hr, sp, tp, rr = (to_units(v, 6) for v in ("heart_rate", "spo2", "temperature", "respiratory_rate"))
+    one = 10**6
+    terms = [1 * (hr - 100 * one), 6 * (95 * one - sp), 8 * (tp - 75 * one // 2), 3 * (rr - 20 * one)]
     total = reduce(lambda a, b: a + b, [F.greatest(t, F.lit(0)) for t in terms])
-    capped = F.least(total, F.lit(40000)).cast("bigint")
-    return round_half_up_ratio(capped, F.lit(400).cast("bigint"), 1)
+    capped = F.least(total, F.lit(400 * one)).cast("bigint")
+    return round_half_up_ratio(capped, F.lit(4 * one).cast("bigint"), 1)
 
 
 def severity_band(score: Column | str = "severity_index") -> Column:

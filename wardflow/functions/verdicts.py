@@ -16,18 +16,20 @@ NUMERIC_TYPE_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOA
 # A cast alone would also take type suffixes and hexadecimal numbers.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+END_MARK = "end of the document"
+
 CRITERIA = ("clinical_accuracy", "completeness", "actionability", "safety", "relevance")
 
 
 def parse(col: Column | str) -> Column:
     """The document as a VARIANT, or null when the whole text is not one valid JSON value.
 
-    The parser stops after the first value, so the text is read as the only element of a list: anything that
-    follows the value then makes the list invalid or gives it a second element.
+    The parser stops after the first value, so the text is read as the first element of a list that ends in a mark:
+    whatever follows the value makes the list invalid, ends it before the mark or moves the mark.
     """
     c = F.col(col) if isinstance(col, str) else col
-    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    return F.when(field(listed, "$[1]").isNull(), field(listed, "$[0]"))
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{END_MARK}"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == END_MARK, field(listed, "$[0]"))
 
 
 def is_object(doc: Column) -> Column:

@@ -177,18 +177,21 @@ def prehospital_minutes(earlier: str, later: str) -> Column:
     return (part("DAY") * 1440 + part("HOUR") * 60 + part("MINUTE")).cast("bigint")
 
 
+def prehospital_intervals() -> dict[str, Column]:
+    """The intervals of an ambulance run by name."""
+    return {
+        "response_time_min": prehospital_minutes("dispatch_time", "arrival_scene_time"),
+        "scene_time_min": prehospital_minutes("arrival_scene_time", "departure_scene_time"),
+        "transport_time_min": prehospital_minutes("departure_scene_time", "arrival_hospital_time"),
+        "total_prehospital_min": prehospital_minutes("dispatch_time", "arrival_hospital_time"),
+    }
+
+
 def refine_emergency(dispatches: DataFrame) -> DataFrame:
     """Prehospital intervals of each ambulance run, one row per input row."""
     return dispatches.select(
         "dispatch_id", "patient_id", "dispatch_time", "triage_level",
-        prehospital_minutes("dispatch_time", "arrival_scene_time").alias("response_time_min"),
-        prehospital_minutes("arrival_scene_time", "departure_scene_time").alias("scene_time_min"),
-        prehospital_minutes("departure_scene_time", "arrival_hospital_time").alias(
-            "transport_time_min"
-        ),
-        prehospital_minutes("dispatch_time", "arrival_hospital_time").alias(
-            "total_prehospital_min"
-        ),
+        *[c.alias(name) for name, c in prehospital_intervals().items()],
     )
 
 
@@ -202,8 +205,8 @@ def icd_code(col: str = "diagnosis") -> Column:
 
 
 def diagnosis_clean(col: str = "diagnosis") -> Column:
-    """The diagnosis with every bracketed code and the white space before it removed."""
-    return F.regexp_replace(F.col(col), r"\s*" + ICD_CODE_PATTERN, "")
+    """The diagnosis with every bracketed code and the white space before it, of any script, removed."""
+    return F.regexp_replace(F.col(col), r"(?U)\s*" + ICD_CODE_PATTERN, "")
 
 
 def refine_history(history: DataFrame) -> DataFrame:

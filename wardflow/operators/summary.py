@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.numeric import exact_mean, round_half_up_ratio, to_units
 from wardflow.functions.rules import SEVERITY_BANDS, VITALS, risk_level
+from wardflow.operators.refine import prehospital_intervals
 
 VITAL_DECIMALS = {v: (2 if v == "temperature" else 1) for v in VITALS}
 
@@ -160,7 +161,7 @@ def vital_trend(silver: DataFrame, window_size: int = 10, threshold: float = 10.
     """Rising, falling or stable systolic pressure over each patient's latest readings.
 
     The delta is the newest minus the oldest systolic value among the latest
-    `window_size` timed readings, computed in exact tenths. `newest_minus_oldest`
+    `window_size` timed readings, subtracted exactly and then rounded to tenths. `newest_minus_oldest`
     False gives the original, inverted sign.
     """
     timed = silver.filter(F.col("timestamp").isNotNull())
@@ -168,8 +169,8 @@ def vital_trend(silver: DataFrame, window_size: int = 10, threshold: float = 10.
     latest = timed.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= window_size)
     per_patient = latest.groupBy("patient_id").agg(
         F.count(F.lit(1)).cast("int").alias("readings_used"),
-        F.min_by(to_units("systolic_bp", 1), "rn").alias("newest"),
-        F.max_by(to_units("systolic_bp", 1), "rn").alias("oldest"),
+        F.min_by(to_units("systolic_bp", 6), "rn").alias("newest"),
+        F.max_by(to_units("systolic_bp", 6), "rn").alias("oldest"),
     )
     patients = silver.select("patient_id").distinct()
     joined = patients.join(
@@ -179,14 +180,13 @@ def vital_trend(silver: DataFrame, window_size: int = 10, threshold: float = 10.
         "newest"
     )
     used = F.coalesce(F.col("readings_used"), F.lit(0)).cast("int")
-    delta_units = F.when(used >= 2, diff)
-    limit_units = int(round(threshold * 10))
+    delta = F.when(used >= 2, round_half_up_ratio(diff, F.lit(10**6).cast("bigint"), 1))
     return joined.select(
         "patient_id",
         used.alias("readings_used"),
-        (delta_units / F.lit(10.0)).cast("double").alias("sbp_delta"),
-        F.when(delta_units > limit_units, "rising")
-        .when(delta_units < -limit_units, "falling")
+        delta.alias("sbp_delta"),
+        F.when(delta > threshold, "rising")
+        .when(delta < -threshold, "falling")
         .otherwise("stable")
         .alias("trend"),
     )
@@ -302,16 +302,13 @@ DISPATCH_FIELDS = (
 INTERVALS = ("response_time_min", "scene_time_min", "transport_time_min", "total_prehospital_min")
 
 
-def first_dispatches(refined: DataFrame, dispatches: DataFrame) -> DataFrame:
+def first_dispatches(dispatches: DataFrame) -> DataFrame:
     """Each patient's first ambulance run: earliest dispatch_time (null last), then smallest id.
 
     A grouped `min` over a struct, so a patient with many runs is reduced on
-    the map side. `refined` supplies the run's prehospital intervals.
+    the map side. The run's prehospital intervals come with it.
     """
-    runs = dispatches.select("dispatch_id", "patient_id", "dispatch_time", *DISPATCH_FIELDS).join(
-        refined.select("dispatch_id", *INTERVALS).dropDuplicates(["dispatch_id"]), "dispatch_id", "left"
-    )
-    first = runs.groupBy("patient_id").agg(
+    first = dispatches.withColumns(prehospital_intervals()).groupBy("patient_id").agg(
         F.min(F.struct(
             F.col("dispatch_time").isNull().alias("_untimed"), "dispatch_time", "dispatch_id",
             *DISPATCH_FIELDS, *INTERVALS,
@@ -320,10 +317,9 @@ def first_dispatches(refined: DataFrame, dispatches: DataFrame) -> DataFrame:
     return first.select("patient_id", *[F.col(f"d.{c}").alias(c) for c in (*DISPATCH_FIELDS, *INTERVALS)])
 
 
-def clinical_profile(profile: DataFrame, dispatches: DataFrame, refined_dispatches: DataFrame,
-                     refined_history: DataFrame) -> DataFrame:
+def clinical_profile(profile: DataFrame, dispatches: DataFrame, refined_history: DataFrame) -> DataFrame:
     """Per profiled patient: first run, prehospital times, comorbidities and extended statistics."""
-    first = first_dispatches(refined_dispatches, dispatches).withColumnRenamed("patient_id", "_d")
+    first = first_dispatches(dispatches).withColumnRenamed("patient_id", "_d")
     hist = first_seen_values(
         refined_history, "patient_id", {"comorbidities": "diagnosis_clean"}, count_as="history_count"
     ).withColumnRenamed("patient_id", "_h")

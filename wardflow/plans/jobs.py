@@ -20,7 +20,8 @@ from wardflow.operators import (
 )
 from wardflow.operators import priors as prior_ops
 from wardflow.plans import registry
-from wardflow.plans.warehouse import Warehouse, session_warehouse
+from wardflow.plans.journal import journal
+from wardflow.plans.warehouse import Warehouse, observed, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_export, read_table
 from wardflow.streaming import vitals as vitals_stream
 
@@ -43,9 +44,10 @@ def bronze_ingest(spark: SparkSession, source_dir: str, wh: Warehouse | None = N
     """Write the four clinical sources to bronze, stamped, and count rows per source.
 
     Sources are read under their declared layouts; a mismatch stops the
-    ingest before anything is written.
+    ingest before anything is written. Layers that are missing are created first.
     """
     wh = wh or session_warehouse(spark, source_dir)
+    wh.create_layers(spark)
     sources = {n: _src(spark, source_dir, n) for n in CLINICAL_SOURCES}
     stored = {
         n: wh.write(refine.stamp(df), "bronze", LAYER_TABLE[n]) for n, df in sources.items()
@@ -90,10 +92,24 @@ def clean_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return refine.stamp(refine.refine_vitals(_src(spark, source_dir, "vital_readings")))
 
 
+def store_silver(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Store the cleaned readings; the cleaning funnel is counted as they are written."""
+    stage = refine.cleaning_stage()
+    seen, read = observed(raw, rows_in=F.count(F.lit(1)), removed_null=F.count_if(stage == "null"),
+                          removed_outlier=F.count_if(stage == "outlier"))
+    kept, written = observed(refine.stamp(refine.refine_vitals(seen)), rows_out=F.count(F.lit(1)))
+
+    def funnel() -> dict:
+        n = read() | written()
+        return n | {"removed_duplicate": n["rows_in"] - n["removed_null"] - n["removed_outlier"] - n["rows_out"]}
+
+    return wh.write(kept, "silver", "cleaned_vitals", funnel)
+
+
 def silver_readings(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """`clean_readings` stored as the silver table."""
     wh = wh or session_warehouse(spark, source_dir)
-    return wh.write(clean_readings(spark, source_dir), "silver", "cleaned_vitals")
+    return store_silver(wh, _src(spark, source_dir, "vital_readings"))
 
 
 def silver_vitals_refine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -386,9 +402,11 @@ def run_metric_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batch_model_predict(spark: SparkSession, source_dir: str,
                         spec: inference.ModelSpec = inference.NOTE_SECTIONS) -> DataFrame:
-    """Every stored note through a text model; results stored before they are read."""
-    out = inference.batch_predict(_src(spark, source_dir, "soap_notes"), "soap_note", spec)
-    return session_warehouse(spark, source_dir).write(out, "results", "note_predictions")
+    """Every stored note through a text model; a run that stopped goes on with the notes not yet answered."""
+    wh = session_warehouse(spark, source_dir)
+    with journal(spark, wh, "note_predictions") as replies:
+        out = inference.batch_predict(_src(spark, source_dir, "soap_notes"), "soap_note", spec, journal=replies)
+        return wh.write(out, "results", "note_predictions")
 
 
 def text_embedding(spark: SparkSession, source_dir: str,
@@ -421,29 +439,46 @@ def soap_note_generation(spark: SparkSession, source_dir: str, n: int = 100,
     if not fresh and wh.exists(spark, "results", "notes"):
         done = wh.read(spark, "results", "notes").where(F.col("model_version") == spec.name).select("patient_id")
         todo = chosen.join(done, chosen["patient_id"].eqNullSafe(done["patient_id"]), "left_anti")
-    notes = inference.generate_notes(todo, spec, per_second).select(*NOTE_COLUMNS)
+    with journal(spark, wh, "notes", part=NOTES_PER_COMMIT) as replies:
+        notes = inference.generate_notes(todo, spec, per_second, journal=replies).select(*NOTE_COLUMNS)
+        stored = wh.write(notes, "results", "notes") if fresh else wh.append(notes, "results", "notes")
     if fresh:
-        return wh.write(notes, "results", "notes")
-    stored = wh.append(notes, "results", "notes").where(F.col("model_version") == spec.name)
+        return stored
+    stored = stored.where(F.col("model_version") == spec.name)
     ids = chosen.select("patient_id")
     return stored.join(ids, stored["patient_id"].eqNullSafe(ids["patient_id"]), "left_semi")
 
 
+NOTES_PER_COMMIT = 50  # language models are slow: replies are stored after so many notes
 NOTE_COLUMNS = ("patient_id", "soap_note", "model_version", "tokens_used", "status", "created_at")
 
 
 def judge_evaluation(spark: SparkSession, source_dir: str,
                      spec: inference.ModelSpec = inference.JUDGE) -> DataFrame:
-    """Grade the judge batch and store the verdicts (mean scores: see `judge_score_stats`)."""
-    inputs = judge_inputs(spark, source_dir)
-    return session_warehouse(spark, source_dir).write(inference.grade_notes(inputs, spec), "results", "verdicts")
+    """Grade the judge batch and store the verdicts with their mean scores."""
+    return store_verdicts(session_warehouse(spark, source_dir), judge_inputs(spark, source_dir), spec)
+
+
+def store_verdicts(wh: Warehouse, inputs: DataFrame, spec: inference.ModelSpec) -> DataFrame:
+    """Grade notes and store the verdicts; mean scores are gathered as they are written."""
+    with journal(inputs.sparkSession, wh, "verdicts", part=NOTES_PER_COMMIT) as replies:
+        ok = F.col("status") == "ok"
+        graded, means = observed(
+            inference.grade_notes(inputs, spec, journal=replies),
+            mean_score=F.avg(F.when(ok, F.col("overall_score")).otherwise(0.0)),  # failures count as 0
+            mean_score_of_successful=F.avg(F.when(ok, F.col("overall_score"))))
+        return wh.write(graded, "results", "verdicts", means)
 
 
 def correction_summary(spark: SparkSession, source_dir: str,
                        spec: inference.ModelSpec = inference.CORRECTOR) -> DataFrame:
     """Rewrite every queued low-scoring note; an empty queue stores an empty typed table."""
-    queue = correction_queue(spark, source_dir)
-    return session_warehouse(spark, source_dir).write(inference.correct_notes(queue, spec), "results", "corrections")
+    return store_corrections(session_warehouse(spark, source_dir), correction_queue(spark, source_dir), spec)
+
+
+def store_corrections(wh: Warehouse, queue: DataFrame, spec: inference.ModelSpec) -> DataFrame:
+    with journal(queue.sparkSession, wh, "corrections", part=NOTES_PER_COMMIT) as replies:
+        return wh.write(inference.correct_notes(queue, spec, journal=replies), "results", "corrections")
 
 
 def soap_prompt_render(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
@@ -536,19 +571,13 @@ def synthetic_cohort(spark: SparkSession, source_dir: str, n: int = PATIENTS, se
     return stored.drop("processed_at")
 
 
-def synthetic_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The overall acceptance rate of the stored synthetic chain."""
-    chain = session_warehouse(spark, source_dir).read(spark, "bronze", "synthetic_chain")
-    return chain.filter(F.col("sample") == 1).agg(F.avg("acceptance_rate").alias("acceptance_rate"))
-
-
 def clinical_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """One stored clinical profile per strictly profiled patient."""
     dispatches = _src(spark, source_dir, "dispatches")
     history = _src(spark, source_dir, "history_records")
     out = summary.clinical_profile(
         summary.patient_vital_profile(strict_rows(spark, source_dir)),
-        dispatches, refine.refine_emergency(dispatches), refine.refine_history(history),
+        dispatches, refine.refine_history(history),
     )
     return session_warehouse(spark, source_dir).write(out, "gold", "clinical_profile")
 

@@ -17,16 +17,9 @@ from pyspark.sql import types as T
 from wardflow.operators import inference, refine, review, summary, tracking
 from wardflow.operators.models import ModelSpec
 from wardflow.plans import jobs
-from wardflow.plans.warehouse import LAYERS, Warehouse, session_warehouse
+from wardflow.plans.warehouse import Warehouse, session_warehouse
 from wardflow.sources.tables import SCHEMAS, read_table
 
-LAYER_COMMENTS = {
-    "bronze": "Raw clinical sources as received, stamped at ingest.",
-    "silver": "Cleaned, scored and deduplicated readings and promoted sources.",
-    "gold": "Per-patient summaries for reporting and model input.",
-    "results": "Model outputs: diagnosis matches, notes and verdicts.",
-}
-
 # (layer, role, table, schema source, comment) of the tables the layers hold.
 LAYER_TABLES = (
     ("bronze", "vitals", "vitals", "vital_readings", "Vital-sign readings as received."),
@@ -73,11 +66,7 @@ def create_layers(spark: SparkSession, wh: Warehouse) -> DataFrame:
     the Parquet tables stored there, and follow them when they are replaced. Existing tables and rows are left alone.
     """
     rows = []
-    for layer in LAYERS:
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)} COMMENT '{LAYER_COMMENTS[layer]}' "
-            f"LOCATION '{wh.root}/{layer}'"
-        )
+    wh.create_layers(spark)
     for layer, role, table, source, comment in LAYER_TABLES:
         existed = wh.exists(spark, layer, table)
         if not existed:
@@ -107,23 +96,25 @@ class Models:
 def full_run(spark: SparkSession, source_dir: str, models: Models = Models()) -> DataFrame:
     """Every stage in order, each on the tables that earlier stages stored; one row per table written.
 
-    Stages, their seconds, rows written and outcome are logged in `results.run_log`, also when one fails.
+    Stages, their seconds, rows written, outcome and figures are logged in `results.run_log`, also when one fails.
     """
     wh = session_warehouse(spark, source_dir)
     create_layers(spark, wh)
     counts: list[tuple[str, str, int]] = []
-    log: list[tuple[str, str, float, int | None]] = []
+    log: list[tuple[str, str, float, int | None, dict]] = []
 
     def stage(name: str, store: Callable[[], list[tuple[str, str]]]) -> None:
         begun = time.monotonic()
         seconds = lambda: round(time.monotonic() - begun, 3)
         try:
-            written = [(layer, table, wh.read(spark, layer, table).count()) for layer, table in store()]
+            tables = store()
+            written = [(layer, table, wh.read(spark, layer, table).count()) for layer, table in tables]
+            figures = {k: float(v) for layer, table in tables for k, v in wh.figures(spark, layer, table).items() if v is not None}
         except Exception:
-            log.append((name, "failed", seconds(), None))
+            log.append((name, "failed", seconds(), None, {}))
             raise
         counts.extend(written)
-        log.append((name, "done", seconds(), sum(n for _, _, n in written)))
+        log.append((name, "done", seconds(), sum(n for _, _, n in written), figures))
 
     def stored(layer: str, table: str) -> DataFrame:
         return wh.read(spark, layer, table)
@@ -136,7 +127,7 @@ def full_run(spark: SparkSession, source_dir: str, models: Models = Models()) ->
         return [("bronze", table) for table in jobs.LAYER_TABLE.values()]
 
     def silver():
-        wh.write(refine.stamp(refine.refine_vitals(raw("vital_readings"))), "silver", "cleaned_vitals")
+        jobs.store_silver(wh, raw("vital_readings"))
         return [("silver", "cleaned_vitals")]
 
     def promoted():
@@ -152,7 +143,7 @@ def full_run(spark: SparkSession, source_dir: str, models: Models = Models()) ->
         jobs.store_matches(
             wh, stored("silver", "imaging"), read_table(spark, source_dir, "image_embeddings"),
             read_table(spark, source_dir, "diagnosis_candidates"), stored("gold", "patient_summary"))
-        return [("results", "matches")]
+        return [("results", "ranked_matches"), ("results", "matches")]
 
     def notes():
         jobs.soap_note_generation(
@@ -161,7 +152,7 @@ def full_run(spark: SparkSession, source_dir: str, models: Models = Models()) ->
 
     def verdicts():
         batch = review.judge_inputs(stored("results", "notes"), stored("gold", "patient_summary"))
-        wh.write(inference.grade_notes(batch, models.judge), "results", "verdicts")
+        jobs.store_verdicts(wh, batch, models.judge)
         return [("results", "verdicts")]
 
     def as_text(df: DataFrame, *columns: str) -> DataFrame:
@@ -169,7 +160,7 @@ def full_run(spark: SparkSession, source_dir: str, models: Models = Models()) ->
 
     def corrections():
         queue = review.correction_queue(as_text(stored("results", "verdicts"), "overall_score"), stored("results", "notes"))
-        wh.write(inference.correct_notes(queue, models.corrector), "results", "corrections")
+        jobs.store_corrections(wh, queue, models.corrector)
         return [("results", "corrections")]
 
     def runs():
@@ -192,7 +183,7 @@ def full_run(spark: SparkSession, source_dir: str, models: Models = Models()) ->
         stage("correction_summary", corrections)
         stage("experiment_tracking", runs)
     finally:
-        rows = spark.createDataFrame(log, "stage string, outcome string, seconds double, row_count bigint")
+        rows = spark.createDataFrame(log, "stage string, outcome string, seconds double, row_count bigint, figures map<string,double>")
         wh.write(rows, "results", "run_log")
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
