@@ -7,6 +7,7 @@ from wardflow.operators import inference, matching, refine, tracking
 from wardflow.operators.models import ModelSpec
 from wardflow.plans import jobs
 from wardflow.streaming import vitals
+from wardflow.streaming.store import ReadingStore
 
 
 def test_verdict_documents_are_read_strictly(spark):
@@ -71,7 +72,7 @@ def test_an_encoder_without_a_reply_fails_only_its_row(spark):
 def test_a_feed_may_be_a_folder_of_part_files(spark, data_root, tmp_path):
     readings = spark.read.parquet(f"{data_root}/sf0.001/vital_readings.parquet").limit(500)
     readings.repartition(3).write.parquet(f"{tmp_path}/feed/vital_readings.parquet")
-    found = vitals.run_refine(spark, f"{tmp_path}/feed", f"{tmp_path}/silver", f"{tmp_path}/progress")
+    found = vitals.follow(spark, f"{tmp_path}/feed", ReadingStore(f"{tmp_path}/store")).readings(spark)
     stored = spark.read.parquet(f"{tmp_path}/feed/vital_readings.parquet")
     assert found.count() == refine.refine_vitals(stored).count() > 0
 

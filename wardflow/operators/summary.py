@@ -132,9 +132,12 @@ def patient_summary(silver: DataFrame, history: DataFrame, at: Column | None = N
     Both sides are aggregated before the join, so the join is one row to one
     row on patient_id; a patient without history keeps null history fields.
     """
-    vitals = patient_vitals(silver)
-    hist = history_lists(history)
-    joined = vitals.join(hist, "patient_id", "left")
+    return with_history(patient_vitals(silver), history, at)
+
+
+def with_history(vitals: DataFrame, history: DataFrame, at: Column | None = None) -> DataFrame:
+    """Gold rows from vital figures per patient and history entries."""
+    joined = vitals.join(history_lists(history), "patient_id", "left")
     stamp = at if at is not None else F.current_timestamp()
     return joined.withColumn("aggregated_at", stamp.cast("timestamp")).select(*GOLD_COLUMNS)
 

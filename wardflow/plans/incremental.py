@@ -1,20 +1,10 @@
 """Keeping the gold patient table current from batches of new readings and history.
 
-Silver readings and gold rows are stored partitioned by a hash bucket of
-patient_id. A batch rewrites only the buckets of the patients it touches
-(dynamic partition overwrite):
-
-1. silver: the bucket's stored rows plus the batch's plausible readings are
-   deduplicated again with the silver rule, so a duplicate arriving in a later
-   batch is not counted twice and the kept copy is the same as in a full run;
-2. history: the batch's rows are written to their own batch folder, so a
-   replayed batch replaces itself instead of adding rows;
-3. gold: the touched buckets are re-aggregated from their silver rows and all
-   history of their patients.
-
-Every step is a deterministic function of the stored tables and the batch, so
-reapplying a batch, or rerunning one that stopped midway, leaves the same
-tables. aggregated_at keeps its old value for a patient whose row is unchanged.
+Readings go into a `ReadingStore`, which keeps sums and counts per patient and applies the silver rules across batches.
+History rows are stored by batch. Only the patients that a batch names get new gold rows, each under the batch's name;
+the gold table is the newest row of each patient. A batch counts once its commit record exists, so applying a batch
+again, or after a stop midway, leaves the same table. aggregated_at keeps its value for a patient whose figures did not
+change.
 """
 
 from __future__ import annotations
@@ -22,72 +12,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators import refine, summary
-from wardflow.plans.warehouse import Warehouse
-
-BUCKETS = 64
-
-
-def bucket(col: str = "patient_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def _dynamic_overwrite(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def _read_or_none(wh: Warehouse, spark: SparkSession, layer: str, table: str) -> DataFrame | None:
-    return wh.read(spark, layer, table) if wh.exists(spark, layer, table) else None
-
-
-def apply_batch(spark: SparkSession, wh: Warehouse, readings: DataFrame, history: DataFrame,
-                batch_id: str) -> DataFrame:
-    """Fold one batch of raw readings and history rows into silver and gold; return gold."""
-    new = refine.plausible_readings(readings).withColumn("bucket", bucket())
-    hist_new = history.withColumn("bucket", bucket())
-    touched = new.select("bucket").union(hist_new.select("bucket")).distinct()
-
-    stored = _read_or_none(wh, spark, "silver", "incremental_vitals")
-    candidates = new
-    if stored is not None:
-        same_buckets = stored.join(F.broadcast(touched), "bucket", "left_semi")
-        candidates = same_buckets.select(*new.columns).unionByName(new)
-    silver = refine.dedup_readings(candidates.drop("bucket")).withColumn("bucket", bucket())
-    silver = silver.withColumn("risk_score", refine.risk_score()).checkpoint(eager=True)
-    _dynamic_overwrite(silver, wh.path("silver", "incremental_vitals"))
-
-    hist_new.write.mode("overwrite").parquet(f"{wh.path('silver', 'incremental_history')}/batch={batch_id}")
-    all_history = wh.read(spark, "silver", "incremental_history").drop("batch")
-    touched_history = all_history.join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
-
-    touched_silver = wh.read(spark, "silver", "incremental_vitals").join(
-        F.broadcast(touched), "bucket", "left_semi"
-    )
-    fresh = summary.patient_summary(touched_silver.drop("bucket"), touched_history)
-    previous = _read_or_none(wh, spark, "gold", "incremental_patient_summary")
-    if previous is not None:
-        fresh = _keep_unchanged_stamps(fresh, previous)
-    fresh = fresh.withColumn("bucket", bucket()).checkpoint(eager=True)
-    _dynamic_overwrite(fresh, wh.path("gold", "incremental_patient_summary"))
-    return wh.read(spark, "gold", "incremental_patient_summary").drop("bucket")
-
-
-def _keep_unchanged_stamps(fresh: DataFrame, previous: DataFrame) -> DataFrame:
-    """Carry the old aggregated_at over where a patient's figures did not change."""
+from wardflow.operators import summary
+from wardflow.plans.warehouse import Warehouse, children, make_file
+from wardflow.streaming.store import ReadingStore, path_name
+
+
+class GoldTable:
+    """The gold patient table and what it is derived from, under one folder of the warehouse."""
+
+    def __init__(self, spark: SparkSession, wh: Warehouse):
+        self.spark, self.root = spark, wh.path("gold", "incremental")
+        self.readings = ReadingStore(f"{self.root}/readings")
+
+    def _committed(self) -> list[str]:
+        """Folder names of applied batches, oldest first."""
+        return sorted(children(self.spark, f"{self.root}/commits"))
+
+    def _stored(self, table: str, names: list[str]) -> DataFrame | None:
+        paths = [f"{self.root}/{table}/batch={n}" for n in names]
+        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths) if paths else None
+
+    def rows(self) -> DataFrame | None:
+        """The gold table; None before the first batch."""
+        stored = self._stored("rows", self._committed())
+        if stored is None:
+            return None
+        newest = stored.groupBy("patient_id").agg(F.max_by(F.struct(*summary.GOLD_COLUMNS[1:]), "batch").alias("r"))
+        return newest.select("patient_id", "r.*")
+
+    def apply(self, readings: DataFrame, history: DataFrame, batch: str) -> DataFrame:
+        """Fold one named batch of raw readings and history rows into the table; return the table."""
+        done = self._committed()
+        if any(n.split("-", 1)[1] == path_name(batch) for n in done):
+            return self.rows()
+        name = f"{len(done):09d}-{path_name(batch)}"
+        self.readings.merge(readings, batch)
+        history.write.mode("overwrite").parquet(f"{self.root}/history/batch={name}")
+        own = self.spark.read.schema(history.schema).parquet(f"{self.root}/history/batch={name}")
+        touched = self.readings.changed_patients(self.spark, batch).union(own.select("patient_id")).distinct().checkpoint()
+        asked = F.col("patient_id").eqNullSafe(F.col("asked"))
+        theirs = lambda t: t.join(touched.withColumnRenamed("patient_id", "asked"), asked, "left_semi")
+        past = theirs(self._stored("history", [*done, name]).select(*history.columns))
+        fresh = summary.with_history(self.readings.patients(self.spark, touched), past)
+        before = self.rows()
+        if before is not None:
+            fresh = _changed(fresh, theirs(before))
+        fresh.write.mode("overwrite").parquet(f"{self.root}/rows/batch={name}")
+        make_file(self.spark, f"{self.root}/commits/{name}")
+        return self.rows()
+
+
+def _changed(fresh: DataFrame, before: DataFrame) -> DataFrame:
+    """The rows of `fresh` whose figures differ from the same patient's earlier ones."""
     figures = [c for c in summary.GOLD_COLUMNS if c not in ("patient_id", "aggregated_at")]
-    old = previous.select(
-        F.col("patient_id").alias("_pid"), F.struct(*figures).alias("_old"),
-        F.col("aggregated_at").alias("_old_at"),
-    )
-    joined = fresh.join(old, fresh["patient_id"].eqNullSafe(old["_pid"]), "left")
-    same = F.struct(*[F.col(c) for c in figures]).eqNullSafe(F.col("_old"))
-    return joined.select(
-        *[c for c in summary.GOLD_COLUMNS if c != "aggregated_at"],
-        F.when(same, F.col("_old_at")).otherwise(F.col("aggregated_at")).alias("aggregated_at"),
-    ).select(*summary.GOLD_COLUMNS)
+    old = before.select(F.col("patient_id").alias("old_id"), F.struct(*figures).alias("old"))
+    return fresh.join(old, F.col("patient_id").eqNullSafe(F.col("old_id")) & F.struct(*figures).eqNullSafe(F.col("old")),
+                      "left_anti")

@@ -24,6 +24,7 @@ from wardflow.plans.journal import journal
 from wardflow.plans.warehouse import Warehouse, observed, session_warehouse
 from wardflow.sources.tables import CLINICAL_SOURCES, read_export, read_table
 from wardflow.streaming import vitals as vitals_stream
+from wardflow.streaming.store import ReadingStore
 
 # Table names of each source in the bronze and silver layers.
 LAYER_TABLE = {
@@ -505,37 +506,25 @@ def objective_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _stream_paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    wh = session_warehouse(spark, source_dir)
-    state = f"{wh.root}/_streams/by_bucket"
-    return {
-        "silver": wh.path("silver", "reading_log"),
-        "alerts": wh.path("results", "patient_alerts"),
-        "gold": wh.path("gold", "patient_vitals"),
-        "refine_ck": f"{state}/refine",
-        "alerts_ck": f"{state}/alerts",
-        "gold_ck": f"{state}/gold",
-    }
+def followed_readings(spark: SparkSession, source_dir: str) -> ReadingStore:
+    """The store of streamed readings, with all files of the feed that have arrived."""
+    store = ReadingStore(f"{session_warehouse(spark, source_dir).root}/_streams/readings")
+    return vitals_stream.follow(spark, source_dir, store)
 
 
 def vitals_stream_refine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refine newly arrived reading files into the streamed silver table; return that table."""
-    p = _stream_paths(spark, source_dir)
-    return vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
+    """The streamed silver readings, newly arrived files included."""
+    return followed_readings(spark, source_dir).readings(spark)
 
 
 def vitals_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refine new readings, then bring the alerts of their patients up to date."""
-    p = _stream_paths(spark, source_dir)
-    vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
-    return vitals_stream.run_alerts(spark, p["silver"], p["alerts"], p["alerts_ck"])
+    """The alerts of the streamed readings, newly arrived files included."""
+    return followed_readings(spark, source_dir).alerts(spark)
 
 
 def gold_vitals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refine new readings, then bring their patients' averages and risk figures up to date."""
-    p = _stream_paths(spark, source_dir)
-    vitals_stream.run_refine(spark, source_dir, p["silver"], p["refine_ck"])
-    return vitals_stream.run_gold(spark, p["silver"], p["gold"], p["gold_ck"])
+    """Vital averages and risk figures per patient of the streamed readings, newly arrived files included."""
+    return followed_readings(spark, source_dir).patients(spark)
 
 
 # ---------------------------------------------------------------- synthetic cohorts

@@ -108,7 +108,7 @@ class Warehouse:
         path = f"{self.location(spark, layer, table)}/{FIGURES}"
         if not path_exists(spark, path):
             return {}
-        return json.loads(_text(spark, path))
+        return json.loads(read_text(spark, path))
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
         """True when the table holds a committed dataset (a success marker or data files)."""
@@ -152,7 +152,7 @@ def make_file(spark: SparkSession, path: str, text: str = "") -> None:
         raise FileExistsError(path)
 
 
-def _text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     content = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(jpath)

@@ -1,42 +1,17 @@
 """Continuous refinement, alerting and per-patient aggregation of the reading feed.
 
-The feed is a folder where monitor exports land as Parquet files. Each Structured Streaming query keeps its own
-checkpoint, so a restart goes on where the last committed batch ended, and every batch writes folders of its own, so a
-batch that runs again replaces what it wrote:
-
-* refine: each batch's plausible readings are added to a log of readings, split by patient bucket. The silver table is
-  the log with one copy kept per reading key, whichever order the copies came in.
-* alerts and gold: for the buckets that a batch touches, the rows are derived again from the bucket's silver readings.
-  Readers take each bucket's newest rows, so a late copy that replaces a reading also changes what follows from it.
+The feed is a folder where monitor exports land as Parquet files. One Structured Streaming query folds each batch of
+new files into a `ReadingStore`, which holds the silver readings, their alerts and their patients' figures. The query
+keeps its progress in a checkpoint, and the store knows the batches it holds, so stopping at any point loses and
+repeats nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.functions.rules import VITALS, AlertThresholds, alert_flag, alert_reasons, risk_score
-from wardflow.operators import refine, summary
-from wardflow.plans.warehouse import has_data, path_exists
 from wardflow.sources.tables import SCHEMAS
-
-STREAM_SILVER_COLUMNS = ("patient_id", "timestamp", *VITALS, "severity_index", "risk_score")
-ALERT_COLUMNS = (
-    "patient_id", "timestamp", "heart_rate", "systolic_bp", "spo2", "temperature",
-    "respiratory_rate", "risk_score", "reasons",
-)
-GOLD_STREAM_COLUMNS = (
-    "patient_id", *[f"avg_{v}" for v in VITALS], "max_risk_score", "avg_risk_score", "vital_count",
-)
-BUCKETS = 32  # patient buckets of a new table; more suit more patients
-LOG_SCHEMA = T.StructType([
-    T.StructField("patient_id", T.StringType()), T.StructField("timestamp", T.TimestampNTZType()),
-    *[T.StructField(v, T.DoubleType()) for v in (*VITALS, "severity_index")],
-    T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType()),
-])
+from wardflow.streaming.store import ReadingStore
 
 
 def reading_feed(spark: SparkSession, feed_dir: str, pattern: str = "vital_readings*.parquet",
@@ -49,83 +24,12 @@ def reading_feed(spark: SparkSession, feed_dir: str, pattern: str = "vital_readi
     )
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("patient_id"), F.lit(buckets)).cast("int")
-
-
-def log_batch(log_path: str, buckets: int) -> Callable[[DataFrame, int], None]:
-    """Writer of one batch's plausible readings, one copy per reading key, to its own folder of the log."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        kept = refine.dedup_readings(refine.plausible_readings(batch)).withColumn("bucket", _bucket(buckets))
-        # Rebalancing gathers a bucket's rows in few files and splits a bucket that is far larger than others.
-        kept.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{log_path}/batch={batch_id}")
-
-    return write
-
-
-def silver_table(spark: SparkSession, log_path: str, buckets: list[int] | None = None) -> DataFrame:
-    """The streamed silver readings, of some patient buckets only if named."""
-    if has_data(spark, log_path):
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    else:
-        log = spark.createDataFrame([], LOG_SCHEMA)
-    if buckets is not None:
-        log = log.where(F.col("bucket").isin(buckets))
-    kept = refine.dedup_readings(log.drop("batch", "bucket"))
-    return kept.withColumn("risk_score", risk_score()).select(*STREAM_SILVER_COLUMNS)
-
-
-def run_refine(spark: SparkSession, feed_dir: str, log_path: str, checkpoint: str, buckets: int = BUCKETS,
-               files_per_batch: int = 8) -> DataFrame:
-    """Process every feed file not yet processed, then return the streamed silver table."""
+def follow(spark: SparkSession, feed_dir: str, store: ReadingStore, files_per_batch: int = 8) -> ReadingStore:
+    """Fold every feed file not yet processed into the store, and return it."""
     query = (
         reading_feed(spark, feed_dir, files_per_batch=files_per_batch).writeStream
-        .foreachBatch(log_batch(log_path, buckets))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        .foreachBatch(lambda batch, number: store.merge(batch, f"{number:012d}"))
+        .option("checkpointLocation", f"{store.root}/progress").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return silver_table(spark, log_path)
-
-
-def _derived(spark: SparkSession, log_path: str, target: str, checkpoint: str, buckets: int,
-             derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Derive rows again for each bucket that has new readings; return every bucket's newest rows.
-
-    `derive` turns silver readings into rows with a patient_id, each of which depends on that patient's readings only.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        touched = f"{target}/touched/batch={batch_id}"
-        batch.select("bucket").distinct().coalesce(1).write.mode("overwrite").parquet(touched)
-        numbers = [r["bucket"] for r in session.read.parquet(touched).collect()]  # one per bucket at most
-        rows = derive(silver_table(session, log_path, numbers)).withColumn("bucket", _bucket(buckets))
-        rows.write.mode("overwrite").parquet(f"{target}/rows/batch={batch_id}")
-
-    if has_data(spark, log_path):
-        query = (
-            spark.readStream.schema(LOG_SCHEMA).parquet(log_path).writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        )
-        query.awaitTermination()
-    if not path_exists(spark, f"{target}/rows"):
-        return derive(silver_table(spark, log_path, []))
-    newest = spark.read.parquet(f"{target}/touched").groupBy("bucket").agg(F.max("batch").alias("batch"))
-    return spark.read.parquet(f"{target}/rows").join(F.broadcast(newest), ["bucket", "batch"]).drop("bucket", "batch")
-
-
-def run_alerts(spark: SparkSession, log_path: str, target: str, checkpoint: str, buckets: int = BUCKETS,
-               thresholds: AlertThresholds = AlertThresholds()) -> DataFrame:
-    """Bring the alerts up to date: one row per silver reading that breaches a threshold.
-
-    `buckets` is the number that the readings were logged with.
-    """
-    def alerts(silver: DataFrame) -> DataFrame:
-        return silver.where(alert_flag(thresholds)).withColumn("reasons", alert_reasons(thresholds)).select(*ALERT_COLUMNS)
-
-    return _derived(spark, log_path, target, checkpoint, buckets, alerts).select(*ALERT_COLUMNS)
-
-
-def run_gold(spark: SparkSession, log_path: str, target: str, checkpoint: str, buckets: int = BUCKETS) -> DataFrame:
-    """Bring the per-patient vital averages and risk figures up to date (`buckets` as for `run_alerts`)."""
-    return _derived(spark, log_path, target, checkpoint, buckets, summary.patient_vitals).select(*GOLD_STREAM_COLUMNS)
+    return store
