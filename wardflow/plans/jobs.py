@@ -9,6 +9,7 @@ return the stored rows, so the result is read from files, not recomputed.
 from __future__ import annotations
 
 import secrets
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import offline_models, prompts
 from wardflow.operators import (
-    imaging, inference, matching, outcomes, profiling, refine, release, review, summary, synthetic, tracking,
+    forecast, imaging, inference, matching, outcomes, patients, profiling, refine, release, review, summary, synthetic, tracking,
 )
 from wardflow.operators import priors as prior_ops
 from wardflow.plans import registry
@@ -674,3 +675,71 @@ def deidentified_release(spark: SparkSession, source_dir: str, secret: str | Non
         for name, columns in release.RELEASED.items()
     }
     return copies["history_records"]
+
+
+# ---------------------------------------------------------------- patients across sources
+
+def unified_patient_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the six patient tables with each row's patient_key; return one row per key with its rows per table."""
+    wh = session_warehouse(spark, source_dir)
+    keyed = {}
+    for name in patients.COUNTS:
+        rows = _src(spark, source_dir, name)
+        keyed[name] = wh.write(rows.withColumn("patient_key", patients.patient_key("patient_id")), "silver", f"keyed_{name}")
+    return patients.patient_index(keyed)
+
+
+def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return every patient's diagnoses, ambulance runs, studies and alert episodes in order of time."""
+    timeline = patients.patient_timeline(
+        _src(spark, source_dir, "history_records"), _src(spark, source_dir, "dispatches"),
+        _src(spark, source_dir, "imaging_studies"), alert_episodes(spark, source_dir))
+    return session_warehouse(spark, source_dir).write(timeline, "gold", "patient_timeline")
+
+
+PATIENT_TABLES = (*patients.COUNTS, "study_images", "image_embeddings")
+
+
+def erase_patients(spark: SparkSession, source_dir: str, ids: DataFrame) -> DataFrame:
+    """Store the eight source tables without the patients in `ids` (a column patient_id); rows removed per table.
+
+    Their rows also go from every table of the silver, gold and results layers. Repeating a run gives the same tables.
+    Versions that the tables had before, journals of model replies and stores of streamed readings still hold the
+    patients: remove those by the deployment's own retention, and let streams start anew from the stored tables.
+    """
+    wh = session_warehouse(spark, source_dir)
+    tables = {name: _src(spark, source_dir, name) for name in PATIENT_TABLES}
+    listed = ids.select("patient_id").distinct().checkpoint()
+    counts = []
+    for name, rows in patients.erased(tables, listed).items():
+        after = wh.write(refine.stamp(rows), "bronze", LAYER_TABLE.get(name, name)).count()
+        before = tables[name].count()
+        counts.append((name, before, before - after, after))
+    keys = listed.select(patients.patient_key("patient_id").alias("patient_key")).distinct()
+    for layer in ("silver", "gold", "results"):
+        for table in wh.tables(spark, layer):
+            rows = wh.read(spark, layer, table)
+            if "patient_id" in rows.columns and not patients.without_patients(rows, keys, "left_semi").isEmpty():
+                wh.write(patients.without_patients(rows, keys), layer, table)
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def deterioration_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2026-03-01 00:00:00") -> DataFrame:
+    """Learn from readings before the cutoff whether the next hour brings an alert, and forecast it for later hours.
+
+    The model is stored in the warehouse's folder `_models`.
+    """
+    hours = forecast.patient_hours(clean_readings(spark, source_dir)).checkpoint()
+    path = f"{session_warehouse(spark, source_dir).root}/_models/deterioration/{uuid.uuid4().hex}"
+    return forecast.forecast(hours, forecast.train(hours, cutoff, path), cutoff)
+
+
+def registered_model_scoring(spark: SparkSession, source_dir: str, models: Warehouse, category: str,
+                             alias: str = "staging") -> DataFrame:
+    """Every stored note through the model version that an alias of the registry in `models` names."""
+    version, spec = registry.load_model(spark, models, category, alias)
+    wh = session_warehouse(spark, source_dir)
+    with journal(spark, wh, f"scores_{category}") as replies:
+        scored = inference.batch_predict(_src(spark, source_dir, "soap_notes"), "soap_note", spec, journal=replies)
+        rows = scored.select("patient_id", "input_text", F.lit(version).alias("model_version"), "result", "status", "error")
+        return wh.write(rows, "results", f"scores_{category}")

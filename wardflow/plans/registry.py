@@ -8,13 +8,18 @@ per registration, so the registry never grows with the data it describes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pickle
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.operators.models import ModelSpec
 from wardflow.plans.warehouse import Warehouse
 
 VERSIONS = "model_versions"
 ALIASES = "model_aliases"
+ARTIFACTS = "model_artifacts"
 
 
 def register_models(spark: SparkSession, wh: Warehouse, outputs: DataFrame,
@@ -62,8 +67,35 @@ def _move_alias(spark: SparkSession, wh: Warehouse, versions: DataFrame, alias:
     wh.write(pointers, "results", ALIASES)
 
 
-def latest_alias(spark: SparkSession, wh: Warehouse, alias: str = "staging") -> DataFrame:
-    """The version each category's alias names."""
-    a = wh.read(spark, "results", ALIASES).filter(F.col("alias") == alias)
-    w = Window.partitionBy("model_category").orderBy(F.col("version").desc())
-    return a.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+def store_model(spark: SparkSession, wh: Warehouse, category: str, spec: ModelSpec) -> int:
+    """Keep a model itself as the category's next version; return the version.
+
+    Models are stored pickled: load only from a warehouse that you trust as you trust your own code.
+    """
+    held = _artifacts(spark, wh, category)
+    version = 1 + (held.agg(F.max("version")).first()[0] or 0 if held is not None else 0)
+    row = spark.createDataFrame([(category, version, bytearray(cloudpickle.dumps(spec)))],
+                                "model_category string, version int, artifact binary")
+    wh.append(row, "results", ARTIFACTS)
+    return version
+
+
+def _artifacts(spark: SparkSession, wh: Warehouse, category: str) -> DataFrame | None:
+    if not wh.exists(spark, "results", ARTIFACTS):
+        return None
+    return wh.read(spark, "results", ARTIFACTS).where(F.col("model_category") == category)
+
+
+def point_alias(spark: SparkSession, wh: Warehouse, category: str, version: int, alias: str = "staging") -> None:
+    row = spark.createDataFrame([(category, version)], "model_category string, version int")
+    _move_alias(spark, wh, row, alias)
+
+
+def load_model(spark: SparkSession, wh: Warehouse, category: str, alias: str = "staging") -> tuple[int, ModelSpec]:
+    """The version that an alias names, and its model."""
+    named = wh.read(spark, "results", ALIASES).where((F.col("alias") == alias) & (F.col("model_category") == category))
+    held = _artifacts(spark, wh, category)
+    found = held.join(named, ["model_category", "version"]).select("version", "artifact").first() if held is not None else None
+    if found is None:
+        raise LookupError(f"no stored model of {category!r} is named {alias!r}")
+    return found["version"], pickle.loads(bytes(found["artifact"]))

@@ -110,6 +110,10 @@ class Warehouse:
             return {}
         return json.loads(read_text(spark, path))
 
+    def tables(self, spark: SparkSession, layer: str) -> list[str]:
+        """The layer's stored tables."""
+        return [n for n in sorted(children(spark, f"{self.root}/{layer}")) if self.exists(spark, layer, n)]
+
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
         """True when the table holds a committed dataset (a success marker or data files)."""
         return has_data(spark, self.location(spark, layer, table))
