@@ -69,25 +69,67 @@ def vital_sign_priors(checkups: DataFrame) -> DataFrame:
     return _stack(wide, rows)
 
 
+SKETCH_SIZE = 1_000  # of a quantile sketch: ranks are off by about 0.3 %
+
+
+def checkup_state(checkups: DataFrame) -> DataFrame:
+    """What must be kept of a year's check-ups: count, mean, squared deviation and a quantile sketch per measure."""
+    measures = checkup_measures()
+    wide = checkups.agg(*[F.struct(
+        F.lit(name).alias("name"), F.count(c).alias("n"), F.avg(c).alias("mean"),
+        (F.var_pop(c) * F.count(c)).alias("spread"), F.kll_sketch_agg_double(c, SKETCH_SIZE).alias("sketch")).alias(name)
+        for name, c in measures.items()])
+    return wide.select(F.inline(F.array(*measures)))
+
+
+def priors_of_states(checkups: DataFrame, claims: DataFrame) -> DataFrame:
+    """The priors of all years whose states (`checkup_state`, `claim_counts`) are given together."""
+    known = checkups.where("n > 0")
+    total = known.groupBy("name").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"),
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    means = total.select("name", F.col("mean").alias("all_mean"))
+    spread = known.join(F.broadcast(means), "name").groupBy("name").agg(  # one row a measure
+        F.sum(F.col("spread") + F.col("n") * F.pow(F.col("mean") - F.col("all_mean"), 2)).alias("spread"))
+    part = lambda share: F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+    stats = {"mean": F.col("mean"), "std": F.when(F.col("n") > 1, F.sqrt(F.col("spread") / (F.col("n") - 1))),
+             "p5": part(0.05), "p95": part(0.95)}
+    rows = total.join(spread, "name").select(
+        F.lit("vital_signs").alias("section"), "name",
+        F.inline(F.array(*[F.struct(F.lit(s).alias("stat"), c.alias("value")) for s, c in stats.items()])))
+    counts = [c for c in claims.columns if c != "year"]
+    return rows.unionByName(_shares(claims.agg(*[F.sum(c).alias(c) for c in counts])))
+
+
 def claim_shares(claims: DataFrame) -> DataFrame:
+    return _shares(claim_counts(claims))
+
+
+def _claim_rows() -> list[tuple[str, str, str, str]]:
+    """(section, name, counted column, column of the count that it is a share of)."""
+    return [*[("age_distribution", band, f"a{i}", "n_age") for i, (band, _, _) in enumerate(AGE_BANDS)],
+            ("gender_ratio", "M", "g0", "n_sex"), ("gender_ratio", "F", "g1", "n_sex"),
+            *[("disease_prevalence", name, f"d{i}", "n_all") for i, name in enumerate(DISEASE_PREFIXES)]]
+
+
+def claim_counts(claims: DataFrame) -> DataFrame:
+    """One row with the number of claims in each age band, sex and disease group."""
     age = F.col("AGE_GROUP").try_cast("int")
     sex = F.col("SEX_TYPE")
     code = F.upper(F.trim(F.col("MAIN_SICK")))
     aggs = [F.count(F.lit(1)).alias("n_all"),
             F.count_if(age.between(1, 18)).alias("n_age"),
             F.count_if(sex.isin("1", "2")).alias("n_sex")]
-    rows = []
-    for i, (band, lo, hi) in enumerate(AGE_BANDS):
-        aggs.append(F.count_if(age.between(lo, hi)).alias(f"a{i}"))
-        rows.append(("age_distribution", band, f"a{i}", "n_age"))
-    for i, (name, value) in enumerate((("M", "1"), ("F", "2"))):
-        aggs.append(F.count_if(sex == value).alias(f"g{i}"))
-        rows.append(("gender_ratio", name, f"g{i}", "n_sex"))
-    for i, (name, prefixes) in enumerate(DISEASE_PREFIXES.items()):
+    aggs += [F.count_if(age.between(lo, hi)).alias(f"a{i}") for i, (_, lo, hi) in enumerate(AGE_BANDS)]
+    aggs += [F.count_if(sex == value).alias(f"g{i}") for i, value in enumerate("12")]
+    for i, prefixes in enumerate(DISEASE_PREFIXES.values()):
         hit = reduce(lambda a, b: a | b, [code.startswith(p) for p in prefixes])
         aggs.append(F.count_if(F.coalesce(hit, F.lit(False))).alias(f"d{i}"))
-        rows.append(("disease_prevalence", name, f"d{i}", "n_all"))
-    wide = claims.agg(*aggs)
+    return claims.agg(*aggs)
+
+
+def _shares(wide: DataFrame) -> DataFrame:
+    rows = _claim_rows()
     shares = wide.select(*[
         F.when(F.col(den) > 0, F.col(num) / F.col(den)).alias(f"{num}_share") for _, _, num, den in rows
     ])

@@ -583,6 +583,20 @@ def population_priors(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+def add_population_year(wh: Warehouse, year: int, checkups: DataFrame, claims: DataFrame) -> DataFrame:
+    """Merge one year's check-ups and claims into the stored priors, without reading earlier years again.
+
+    Each year's counts and sketches are stored; a year that is given again replaces its own.
+    """
+    spark, states = checkups.sparkSession, {}
+    for table, new in (("checkup_states", prior_ops.checkup_state(checkups)), ("claim_states", prior_ops.claim_counts(claims))):
+        new = new.withColumn("year", F.lit(year))
+        if wh.exists(spark, "results", table):
+            new = wh.read(spark, "results", table).where(F.col("year") != year).unionByName(new)
+        states[table] = wh.write(new, "results", table)
+    return wh.write(prior_ops.priors_of_states(*states.values()), "results", "population_priors")
+
+
 # ---------------------------------------------------------------- model registry
 
 def model_registry(spark: SparkSession, source_dir: str) -> DataFrame:
