@@ -35,6 +35,7 @@ _NEVER = 1 << 40  # rank of pairs that don't merge
 Ranks = dict[bytes, int]
 State = dict[int, tuple]  # byte -> (ids emitted, next state); under _END the ids still due at the end of a word
 _END = 256
+_BYTES = [bytes((b,)) for b in range(256)]
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -115,30 +116,32 @@ class Encoder:
     def _step(self, state: State, byte: int) -> tuple:
         """Adds the way from a state over a byte: open starts that can grow by the byte stay, and one new start opens."""
         last, live = self._memories[id(state)]
-        grown, chain, whole = [], None, None
+        grown, chain, whole, ranks, starts, added = [], None, None, self.ranks, self._starts, _BYTES[byte]
         for text, before in live:  # the longest start first
-            text += bytes((byte,))
-            token = self.ranks.get(text)
-            if token is not None:
+            text += added
+            if text in ranks:
+                token = ranks[text]
                 left = before[-1] if before else last
                 if left == _START:
                     word, whole = text, (token,)  # a word that is itself a token is never split
                 if chain is None and self._follows(left, token):
                     chain = (*before, token)
-            if text in self._starts:
+            if text in starts:
                 grown.append((text, before))
         grown.append((b"", chain))
         if whole == chain:
             whole = None
         elif whole is not None:
             grown.append((word, ()))  # nothing is emitted before it is known whether the word ends here
-        shared = 0
-        while all(len(before) > shared and before[shared] == chain[shared] for _, before in grown):
+        shared, fewest = 0, min([len(before) for _, before in grown])
+        while shared < fewest and all([before[shared] == chain[shared] for _, before in grown]):
             shared += 1
-        last = chain[shared - 1] if shared else last
-        if all(len(before) > shared for _, before in grown):
+        if shared:
+            last = chain[shared - 1]
+            grown = [(text, before[shared:]) for text, before in grown]
+        if fewest > shared:
             last = None  # no start looks at it any more
-        memory = (last, tuple((text, before[shared:]) for text, before in grown))
+        memory = (last, tuple(grown))
         state[byte] = chain[:shared], self._state(memory, chain[shared:] if whole is None else whole)
         return state[byte]
 
@@ -215,7 +218,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder, _ = coders(ranks)
         for b in batches:
-            yield b.map(lambda text: encoder.encode(text or ""))
+            yield b.map(lambda text: np.array(encoder.encode(text or ""), dtype=np.int32))
 
     return docs.select("doc_id", run(F.col("text").cast("string")).alias("ids"))
 
