@@ -56,7 +56,8 @@ class Encoder:
 
     def __init__(self, ranks: Ranks):
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
-        self._starts = {token[:n] for token in ranks for n in range(1, len(token))}  # what longer tokens begin with
+        # What longer tokens begin with, each held once however many states name it.
+        self._starts = {start: start for start in {token[:n] for token in ranks for n in range(1, len(token))}}
         self._edges: dict[tuple[bytes, int], list | None] = {}
         self._clear()
 
@@ -127,7 +128,7 @@ class Encoder:
                 if chain is None and self._follows(left, token):
                     chain = (*before, token)
             if text in starts:
-                grown.append((text, before))
+                grown.append((starts[text], before))
         grown.append((b"", chain))
         if whole == chain:
             whole = None
@@ -235,11 +236,20 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def digests(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Every text encoded and decoded again: doc_id, n_tokens, ids_sha256 (of 32-bit ids), decoded_sha256."""
-    @F.pandas_udf("string")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: hashlib.sha256(np.asarray(i, dtype="<u4").tobytes()).hexdigest())
+    """Every text encoded and decoded again: doc_id, n_tokens, ids_sha256 (of 32-bit ids), decoded_sha256.
 
-    return decode(encode(docs, ranks), ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    Rows are treated as by `encode`. One Python task does both ways, so ids are never passed on or held for long.
+    """
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = coders(ranks)
+        for b in batches:
+            rows = []
+            for text in b:
+                ids = encoder.encode(text or "")
+                back = decoder.feed(ids) + decoder.finish()
+                rows.append((len(ids), hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest(),
+                             hashlib.sha256(back.encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", run(F.col("text").cast("string")).alias("found")).select("doc_id", "found.*")
