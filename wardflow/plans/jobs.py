@@ -621,19 +621,19 @@ def model_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("model_category", "metric_name", "metric_value", "version", "alias")
 
 
-def image_preprocess(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tensors of the studies' images."""
-    return imaging.preprocess_studies(_src(spark, source_dir, "imaging_studies"), _src(spark, source_dir, "study_images"))
+def image_preprocess(spark: SparkSession, source_dir: str, images: str) -> DataFrame:
+    """Tensors of the studies' images, whose files lie in the folder `images`."""
+    return imaging.preprocess_studies(_src(spark, source_dir, "imaging_studies"), images)
 
 
 IMAGE_READER = inference.ModelSpec("image_statistics", offline_models.image_statistics_reader())
 
 
-def image_findings(spark: SparkSession, source_dir: str,
+def image_findings(spark: SparkSession, source_dir: str, images: str,
                    spec: inference.ModelSpec = IMAGE_READER) -> DataFrame:
-    """Findings, box and confidence per decodable study image, with the patient's clinical context."""
+    """Findings, box and confidence per study, from its image in the folder `images` and the patient's clinical context."""
     wh = session_warehouse(spark, source_dir)
-    tensors = image_preprocess(spark, source_dir)
+    tensors = image_preprocess(spark, source_dir, images)
     studies = _src(spark, source_dir, "imaging_studies")
     meta = studies.groupBy("sop_instance_uid").agg(
         F.min("patient_id").alias("patient_id"), F.min("modality").alias("modality")
@@ -643,7 +643,7 @@ def image_findings(spark: SparkSession, source_dir: str,
     )
     rows = tensors.join(meta, "sop_instance_uid").join(
         context, F.col("patient_id").eqNullSafe(F.col("_pid")), "left"
-    ).select("sop_instance_uid", "image_file", "modality",
+    ).select("sop_instance_uid", "image_file", "image_status", "modality",
              F.coalesce("clinical_context", F.lit("N/A")).alias("clinical_context"), "tensor")
     return wh.write(imaging.analyse_images(rows, spec), "results", "image_findings")
 
