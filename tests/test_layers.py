@@ -68,15 +68,18 @@ def test_vital_priors(spark, source):
 
 
 def test_lines_that_do_not_fit_a_layout_are_counted(spark, tmp_path):
-    # Made-up export with one damaged line.
+    # Made-up export with one damaged line; its columns are in another order, and one is not declared.
     names = SCHEMAS["claims"].names
     good = ["2020", "1", "9", "11", "I10", "0", "3", "30", "1000.5"]
     bad = [*good[:-1], "many"]
     assert len(good) == len(names)
-    (tmp_path / "claims.csv").write_text("\n".join(map(",".join, [names, good, bad, good])) + "\n", "utf-8")
+    lines = [",".join([*reversed(line), more]) for line, more in ((names, "REGION"), (good, "x"), (bad, "x"), (good, "x"))]
+    (tmp_path / "claims.csv").write_text("\n".join(lines) + "\n", "utf-8")
     scanned = read_declared_csv(spark, str(tmp_path), SCHEMAS["claims"])
     assert tuple(layout_scan_summary("claims", scanned).first()) == ("claims", 3, 2, 1, len(names))
-    assert [r._corrupt_record for r in scanned.cache().where("_corrupt_record is not null").collect()] == [",".join(bad)]
+    assert [r._corrupt_record for r in scanned.cache().where("_corrupt_record is not null").collect()] == [lines[2]]
+    first = scanned.first()
+    assert (first.STND_Y, first.MAIN_SICK, first.EDEC_TRMT_AMT) == ("2020", "I10", 1000.5)
 
 
 def test_each_registration_makes_a_version_that_the_alias_names(spark, tmp_path):

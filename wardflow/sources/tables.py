@@ -7,6 +7,8 @@ so a changed feed fails loudly at ingest instead of corrupting later layers.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,13 +135,13 @@ def read_declared_csv(
     corrupt_column: str = "_corrupt_record",
     **options,
 ) -> DataFrame:
-    """Read a CSV file under a declared layout, keeping lines that do not fit.
+    """Read CSV files under a declared layout, keeping lines that do not fit.
 
-    Lines whose fields do not parse into the layout keep their raw text in
+    Columns are matched by the header, in any order; undeclared ones are left out. A header that lacks a declared column
+    raises `SchemaMismatch`, and files of one folder must have the same header. Lines whose fields do not parse into the layout keep their raw text in
     `corrupt_column` (permissive mode) instead of failing the job or being
     dropped. A UTF-8 byte-order mark is removed by the reader.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField(corrupt_column, T.StringType(), True)])
     opts = {
         "header": "true",
         "mode": "PERMISSIVE",
@@ -149,7 +151,19 @@ def read_declared_csv(
         "encoding": "UTF-8",
     }
     opts.update(options)
-    return spark.read.schema(full).options(**opts).csv(path)
+    header = spark.read.options(**opts).csv(path).columns
+    declared = {f.name: f for f in schema.fields}
+    _require(declared, header, path)
+    stored = [declared.get(c, T.StructField(c, T.StringType(), True)) for c in header]
+    full = T.StructType([*stored, T.StructField(corrupt_column, T.StringType(), True)])
+    # Without enforceSchema, Spark refuses a file whose header differs instead of misreading its columns.
+    rows = spark.read.schema(full).options(**opts, enforceSchema="false").csv(path)
+    return rows.select(*[f"`{c}`" for c in (*declared, corrupt_column)])
+
+
+def _require(declared: Iterable[str], header: list[str], source: str) -> None:
+    if missing := [c for c in declared if c not in header]:
+        raise SchemaMismatch(f"{source}: the header lacks {', '.join(missing)}")
 
 
 def layout_scan_summary(name: str, df: DataFrame, corrupt_column: str = "_corrupt_record") -> DataFrame:
@@ -186,9 +200,7 @@ def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     declared = SCHEMAS[name]
     header = spark.read.options(**EXPORT_FORMAT).csv(path).columns
-    missing = [f.name for f in declared.fields if f.name not in header]
-    if missing:
-        raise SchemaMismatch(f"{name}: the header lacks {', '.join(missing)}")
+    _require(declared.names, header, name)
     as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     # Without enforceSchema, Spark refuses a file whose header differs instead of misreading its columns.
     rows = spark.read.schema(as_text).options(**EXPORT_FORMAT, enforceSchema="false").csv(path)
