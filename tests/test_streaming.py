@@ -72,6 +72,12 @@ def test_a_batch_writes_what_it_brings(spark, late, tmp_path):
     assert store.changed_patients(spark, "again").count() == 0
 
 
+def test_a_backlog_makes_one_batch(spark, late, tmp_path):
+    late.repartition(12).write.parquet(f"{tmp_path}/feed/vital_readings.parquet")
+    store = vitals.follow(spark, f"{tmp_path}/feed", ReadingStore(str(tmp_path / "store")))
+    assert len(store.batches(spark)) == 1
+
+
 def test_incremental_gold_equals_a_full_run(spark, late, data_root, tmp_path):
     history = read_table(spark, f"{data_root}/odd", "history_records")
     gold = GoldTable(spark, Warehouse(str(tmp_path)))
