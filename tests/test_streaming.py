@@ -78,6 +78,13 @@ def test_a_backlog_makes_one_batch(spark, late, tmp_path):
     assert len(store.batches(spark)) == 1
 
 
+def test_alerts_without_late_copies_are_read_as_stored(spark, late, tmp_path, capsys):
+    store = ReadingStore(str(tmp_path / "store"))
+    store.merge(late, "all")
+    store.alerts(spark).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_incremental_gold_equals_a_full_run(spark, late, data_root, tmp_path):
     history = read_table(spark, f"{data_root}/odd", "history_records")
     gold = GoldTable(spark, Warehouse(str(tmp_path)))

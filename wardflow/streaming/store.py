@@ -29,6 +29,7 @@ SILVER_COLUMNS = ("patient_id", "timestamp", *VITALS, "severity_index", "risk_sc
 ALERT_COLUMNS = ("patient_id", "timestamp", "heart_rate", "systolic_bp", "spo2", "temperature", "respiratory_rate",
                  "risk_score", "reasons")
 LEVELS = 11  # risk scores are tenths from 0 to 1
+SLICES = 32  # parts that a day's readings are spread over, so that a batch of a single day keeps many tasks busy
 _DOUBLES = (*VITALS, "severity_index", "risk_score")
 _CHANGE = T.StructType([
     T.StructField("patient_id", T.StringType()), T.StructField("timestamp", T.TimestampNTZType()),
@@ -63,20 +64,33 @@ class ReadingStore:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
 
-    def _standing(self, changes: DataFrame) -> DataFrame:
-        """Changes that no later one took back. Each copy of a reading is added once at most, and taken back once."""
+    def _signed(self, spark: SparkSession, table: str, sign: int) -> DataFrame | None:
+        """The readings that batches added (sign 1) or took back (-1); None if there are none."""
+        folders = [f"{self.root}/{table}/batch={b}" for b in self.batches(spark)]
+        paths = [f"{f}/sign={sign}" for f in folders if f"sign={sign}" in children(spark, f)]
+        return spark.read.schema(_CHANGE).option("basePath", f"{self.root}/{table}").parquet(*paths) if paths else None
+
+    def _standing(self, spark: SparkSession, table: str, days: list[str] | None = None) -> DataFrame:
+        """Readings, of all days or the given ones, that no later batch took back.
+
+        Each copy of a reading is added once at most, and taken back once. Where nothing was taken back, as in a feed
+        without late copies, the stored readings are the result and aren't compared with anything.
+        """
+        chosen = lambda rows: rows if rows is None or days is None else rows.where(F.col("day").isin(days))
+        kept, taken = (chosen(self._signed(spark, table, sign)) for sign in (1, -1))
+        if kept is None or taken is None:
+            return spark.createDataFrame([], _CHANGE) if kept is None else kept
         own = ["patient_id", "timestamp", *_DOUBLES]
-        back = changes.where("sign < 0").select(F.struct(*own).alias("back"), F.xxhash64(*own).alias("back_hash"))
-        kept = changes.where("sign > 0")
+        back = taken.select(F.struct(*own).alias("back"), F.xxhash64(*own).alias("back_hash"))
         return kept.join(back, (F.xxhash64(*own) == F.col("back_hash")) & F.struct(*own).eqNullSafe(F.col("back")), "left_anti")
 
     def readings(self, spark: SparkSession) -> DataFrame:
         """The silver readings: one row per reading key, as `refine.refine_vitals` gives for all rows received."""
-        return self._standing(self._read(spark, "changes", _CHANGE)).select(*SILVER_COLUMNS)
+        return self._standing(spark, "changes").select(*SILVER_COLUMNS)
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """One row per silver reading that breaches a threshold."""
-        found = self._standing(self._read(spark, "alerts", _CHANGE))
+        found = self._standing(spark, "alerts")
         return found.withColumn("reasons", alert_reasons(self.thresholds)).select(*ALERT_COLUMNS)
 
     def patients(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
@@ -102,14 +116,22 @@ class ReadingStore:
         return sums.groupBy("patient_id").agg(*[
             F.sum(f.name).cast(f.dataType).alias(f.name) for f in _SUMS if f.name not in ("patient_id", "batch")])
 
-    def merge(self, raw: DataFrame, batch: str) -> None:
-        """Fold a batch of raw readings into the tables; `batch` names it, so that it counts once."""
-        spark = raw.sparkSession
-        if path_name(batch) in children(spark, f"{self.root}/commits"):
-            return
-        new = refine.refine_vitals(raw).select(*SILVER_COLUMNS).withColumn("day", _day()).checkpoint()
+    def _refined(self, raw: DataFrame) -> DataFrame:
+        """The silver readings of a batch with their day.
+
+        Copies share their time and patient, so the shuffle that brings them together also gathers each day's readings
+        in few tasks, and in few files once they are written.
+        """
+        part = F.pmod(F.xxhash64("patient_id", "timestamp"), F.lit(SLICES))
+        readings = refine.plausible_readings(raw).withColumns({"day": _day(), "slice": part}).repartition("day", "slice")
+        kept = refine.dedup_readings(readings, keys=("day", "slice", *refine.DEDUP_KEY))
+        return kept.withColumn("risk_score", risk_score()).select(*SILVER_COLUMNS, "day")
+
+    def _compared(self, new: DataFrame) -> DataFrame:
+        """What a batch's readings change in the stored ones: those it adds, and the copies that they replace."""
+        spark = new.sparkSession
         days = [r["day"] for r in new.select("day").distinct().collect()]  # one a day at most
-        stored = self._standing(self._read(spark, "changes", _CHANGE).where(F.col("day").isin(days)))
+        stored = self._standing(spark, "changes", days)
         order = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in refine.DEDUP_ORDER])
         same = [F.col(f"n.{k}").eqNullSafe(F.col(f"s.{k}")) for k in refine.DEDUP_KEY]
         met = new.alias("n").join(
@@ -118,12 +140,20 @@ class ReadingStore:
         wins = F.col("s.held").isNull() | (~order("s").eqNullSafe(order("n")) & F.least(order("s"), order("n")).eqNullSafe(order("n")))
         row = lambda side, sign: F.struct(*[F.col(f"{side}.{c}") for c in (*SILVER_COLUMNS, "day")], F.lit(sign).alias("sign"))
         both = F.when(F.col("s.held").isNull(), F.array(row("n", 1))).otherwise(F.array(row("n", 1), row("s", -1)))
-        changes = met.where(wins).select(F.inline(both))
-        own = lambda table: f"{self.root}/{table}/batch={path_name(batch)}"
         # Rebalancing gathers a day's rows in few files and splits a day that is far larger than others.
-        changes.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(own("changes"))
+        return met.where(wins).select(F.inline(both)).hint("rebalance", "day")
+
+    def merge(self, raw: DataFrame, batch: str) -> None:
+        """Fold a batch of raw readings into the tables; `batch` names it, so that it counts once."""
+        spark = raw.sparkSession
+        if path_name(batch) in children(spark, f"{self.root}/commits"):
+            return
+        new = self._refined(raw)
+        changes = self._compared(new.checkpoint()) if self.batches(spark) else new.withColumn("sign", F.lit(1))
+        own = lambda table: f"{self.root}/{table}/batch={path_name(batch)}"
+        changes.write.mode("overwrite").partitionBy("sign", "day").parquet(own("changes"))
         changes = spark.read.schema(T.StructType([f for f in _CHANGE if f.name != "batch"])).parquet(own("changes"))
-        changes.where(alert_flag(self.thresholds)).write.mode("overwrite").partitionBy("day").parquet(own("alerts"))
+        changes.where(alert_flag(self.thresholds)).write.mode("overwrite").partitionBy("sign", "day").parquet(own("alerts"))
         level = F.round(F.col("risk_score") * 10).cast("int")
         changes.groupBy("patient_id").agg(
             *[F.sum(to_units(v, 6).cast("decimal(20,0)") * F.col("sign")).cast("decimal(38,0)").alias(f"sum_{v}") for v in VITALS],
@@ -143,8 +173,8 @@ class ReadingStore:
         merged, name = self.batches(spark), f"merged-{uuid.uuid4().hex}"
         own = lambda table: f"{self.root}/{table}/batch={name}"
         for table in ("changes", "alerts"):
-            rows = self._standing(self._read(spark, table, _CHANGE)).drop("batch")
-            rows.hint("rebalance", "day").write.partitionBy("day").parquet(own(table))
+            rows = self._standing(spark, table).drop("batch")
+            rows.hint("rebalance", "day").write.partitionBy("sign", "day").parquet(own(table))
         self._added_up(self._read(spark, "patients", _SUMS)).write.parquet(own("patients"))
         make_file(spark, f"{self.root}/commits/{name}", json.dumps(merged))
 
