@@ -85,6 +85,11 @@ def test_alerts_without_late_copies_are_read_as_stored(spark, late, tmp_path, ca
     assert "Join" not in capsys.readouterr().out
 
 
+def test_patient_sums_are_shuffled_as_whole_numbers(spark, late):
+    changes = refine.refine_vitals(late).withColumn("sign", F.lit(1))
+    assert {kind for _, kind in stores.patient_sums(changes).dtypes} == {"string", "bigint"}
+
+
 def test_incremental_gold_equals_a_full_run(spark, late, data_root, tmp_path):
     history = read_table(spark, f"{data_root}/odd", "history_records")
     gold = GoldTable(spark, Warehouse(str(tmp_path)))

@@ -45,6 +45,18 @@ def _day() -> Column:
     return F.coalesce(F.date_format("timestamp", "yyyyMMdd"), F.lit("none"))
 
 
+def patient_sums(changes: DataFrame) -> DataFrame:
+    """What a batch adds to each patient's sums and counts.
+
+    Plausible readings are small numbers, so a batch's sums fit 64 bits. A row for each patient and task is shuffled, and
+    decimals would make it several times as wide.
+    """
+    level = F.round(F.col("risk_score") * 10).cast("int")
+    return changes.groupBy("patient_id").agg(
+        *[F.sum(to_units(v, 6) * F.col("sign")).alias(f"sum_{v}") for v in VITALS],
+        *[F.sum(F.when(level == n, F.col("sign")).otherwise(0)).alias(f"level_{n}") for n in range(LEVELS)])
+
+
 @dataclass(frozen=True)
 class ReadingStore:
     """The tables under one folder of shared storage."""
@@ -154,11 +166,8 @@ class ReadingStore:
         changes.write.mode("overwrite").partitionBy("sign", "day").parquet(own("changes"))
         changes = spark.read.schema(T.StructType([f for f in _CHANGE if f.name != "batch"])).parquet(own("changes"))
         changes.where(alert_flag(self.thresholds)).write.mode("overwrite").partitionBy("sign", "day").parquet(own("alerts"))
-        level = F.round(F.col("risk_score") * 10).cast("int")
-        changes.groupBy("patient_id").agg(
-            *[F.sum(to_units(v, 6).cast("decimal(20,0)") * F.col("sign")).cast("decimal(38,0)").alias(f"sum_{v}") for v in VITALS],
-            *[F.sum(F.when(level == n, F.col("sign")).otherwise(0)).alias(f"level_{n}") for n in range(LEVELS)],
-        ).write.mode("overwrite").parquet(own("patients"))
+        patient_sums(changes).select(*[F.col(f.name).cast(f.dataType) for f in _SUMS if f.name != "batch"]).write.mode(
+            "overwrite").parquet(own("patients"))
         make_file(spark, f"{self.root}/commits/{path_name(batch)}")
 
     def changed_patients(self, spark: SparkSession, batch: str) -> DataFrame:
