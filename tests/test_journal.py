@@ -69,6 +69,14 @@ def test_a_stopped_run_asks_only_for_what_is_missing(spark, tmp_path):
     assert len(answered()) == 200
 
 
+def test_quick_answers_are_stored_in_few_parts(spark, tmp_path):
+    wh = Warehouse(str(tmp_path))
+    notes = spark.range(400).selectExpr("string(id) patient_id", "concat('note ', id) soap_note")
+    with journal(spark, wh, "sections", part=10) as replies:
+        assert inference.batch_predict(notes, "soap_note", journal=replies).count() == 400
+    assert len(list(tmp_path.glob("_journals/sections/*/replies-*"))) <= 6
+
+
 def test_the_job_that_writes_reports_its_figures(spark, data_root, tmp_path):
     wh, raw = Warehouse(str(tmp_path)), read_table(spark, f"{data_root}/odd", "vital_readings")
     jobs.store_silver(wh, raw)
