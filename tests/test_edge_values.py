@@ -1,9 +1,11 @@
 """Values that are easy to misread: trailing text, odd numbers, clock changes, white space and vectors."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import functions as F
 
-from wardflow.functions import verdicts
-from wardflow.operators import inference, matching, refine, tracking
+from wardflow.functions import numeric, verdicts
+from wardflow.operators import inference, matching, refine, summary, tracking
 from wardflow.operators.models import ModelSpec
 from wardflow.plans import jobs
 from wardflow.streaming import vitals
@@ -82,3 +84,27 @@ def test_means_keep_fine_decimals(spark):
     values = spark.createDataFrame([(0.0499,), (0.0499,), (0.0503,), (-0.5,)], "v double")
     assert values.where("v > 0").agg(exact_mean("v", 1)).first()[0] == 0.1  # the mean is 0.05003...
     assert values.where("v < 0.05 AND v > 0").agg(exact_mean("v", 1)).first()[0] == 0.0
+
+
+def test_units_are_rounded_half_away_from_zero(spark):
+    values = [0.5, -0.5, 1.5, 2.5, 0.49999999999999994, -0.49999999999999994, 36.65, 1.005, -7.25, 4503599627370.5, 1e18, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    for scale in (0, 1, 2):
+        found = [r[0] for r in rows.where("v IS NULL OR v < 1e16").select(numeric.to_units("v", scale)).collect()]
+        assert found == [None if v is None else int(Decimal(repr(v * 10**scale)).quantize(Decimal(1), ROUND_HALF_UP))
+                         for v in values if v is None or v < 1e16]
+    assert rows.where("v > 1e16").select(numeric.to_units("v", 0)).first()[0] == 10**18
+
+
+def test_sums_may_exceed_64_bits(spark):
+    rows = spark.createDataFrame([(k, s * v) for k, s in (("up", 1), ("down", -1)) for v in (9e12, 9e12, 9e12, 8e12)], "k string, v double")
+    assert {r[0]: r[1] for r in rows.groupBy("k").agg(numeric.exact_mean("v", 1)).collect()} == {"up": 8.75e12, "down": -8.75e12}
+
+
+def test_readings_are_sorted_by_time_and_added_up_without_decimals(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/vital_readings.parquet")
+    plan = lambda df: df._jdf.queryExecution().sparkPlan().toString().splitlines()
+    merged = [line for line in plan(refine.refine_vitals(raw)) if "partial_min" in line]
+    assert merged and all("keys=[timestamp" in line for line in merged)
+    added = [line for line in plan(summary.patient_vitals(refine.refine_vitals(raw))) if "partial_sum" in line]
+    assert added and not any("decimal" in line for line in added)
