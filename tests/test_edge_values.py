@@ -105,6 +105,6 @@ def test_readings_are_sorted_by_time_and_added_up_without_decimals(spark, data_r
     raw = spark.read.parquet(f"{data_root}/sf0.001/vital_readings.parquet")
     plan = lambda df: df._jdf.queryExecution().sparkPlan().toString().splitlines()
     merged = [line for line in plan(refine.refine_vitals(raw)) if "partial_min" in line]
-    assert merged and all("keys=[timestamp" in line for line in merged)
+    assert merged and all("key=[timestamp#" in line for line in merged)
     added = [line for line in plan(summary.patient_vitals(refine.refine_vitals(raw))) if "partial_sum" in line]
     assert added and not any("decimal" in line for line in added)
